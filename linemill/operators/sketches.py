@@ -1,0 +1,70 @@
+"""Mergeable frequency summaries computed inside map tasks.
+
+``misra_gries`` keeps at most ``k`` counters per task (Misra and Gries, 1982;
+mergeability per Agarwal et al., "Mergeable Summaries", PODS 2012). Tokens are
+handed to the task in Arrow batches; the task folds each batch into a pandas
+counter table and shrinks it whenever it grows past a few times ``k``. Only
+the final counters of every task are shuffled and summed, so the result size
+is bounded by tasks x k, independent of vocabulary size and skew.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SUMMARY_SCHEMA = "word string, n_est bigint, tokens bigint"
+
+
+def _shrink(counts: pd.Series, k: int) -> pd.Series:
+    """Misra-Gries reduction: subtract the (k+1)-th largest count, keep positives."""
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    reduced = counts - cut
+    return reduced[reduced > 0]
+
+
+def _summarize_partition(k: int, column: str):
+    def run(batches):
+        counts = pd.Series(dtype="int64")
+        total = 0
+        for batch in batches:
+            values = batch[column].dropna()
+            total += len(values)
+            if values.empty:
+                continue
+            counts = counts.add(values.value_counts(), fill_value=0).astype("int64")
+            if len(counts) > 8 * k:
+                counts = _shrink(counts, k)
+        counts = _shrink(counts, k)
+        out = pd.DataFrame({"word": counts.index.astype(object), "n_est": counts.values.astype("int64")})
+        out["tokens"] = 0
+        yield out
+        yield pd.DataFrame({"word": [None], "n_est": [0], "tokens": [total]})
+
+    return run
+
+
+@dataclass
+class FrequencySummary:
+    counters: DataFrame  # word, n_est: merged counters, each an undercount by at most error x total
+    total: int  # exact number of items summarized
+
+
+def misra_gries(items: DataFrame, column: str, error: float) -> FrequencySummary:
+    """Heavy-hitter counters of ``column`` with undercount at most ``error`` x total."""
+    k = max(1, math.ceil(1.0 / error))
+    partial = items.select(column).mapInPandas(_summarize_partition(k, column), SUMMARY_SCHEMA)
+    merged = (
+        partial.groupBy("word")
+        .agg(F.sum("n_est").alias("n_est"), F.sum("tokens").alias("tokens"))
+        .persist()
+    )
+    total = merged.agg(F.coalesce(F.sum("tokens"), F.lit(0))).first()[0]
+    counters = merged.filter(F.col("word").isNotNull()).select("word", F.col("n_est").cast("bigint").alias("n_est"))
+    return FrequencySummary(counters=counters, total=int(total))
