@@ -38,12 +38,15 @@ def unique_per_key(df: DataFrame, key: str | Sequence[str], payload: Sequence[st
     return grouped.filter(F.when(F.col("_n") > 1, duplicate).otherwise(F.lit(True))).drop("_n")
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` with a broadcast hint when its counted rows are at most ``max_rows``."""
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def sized_broadcast_join(facts: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "inner",
                          max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join, broadcasting ``dim`` only when it holds at most ``max_rows`` rows."""
-    rows = dim.count()
-    side = F.broadcast(dim) if rows <= max_rows else dim
-    return facts.join(side, on, how)
+    return facts.join(broadcast_if_small(dim, max_rows), on, how)
 
 
 def lookup_join(facts: DataFrame, dim: DataFrame, on: str, dim_order: str | None = None,

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linemill.session import default_partitions
+from linemill.session import default_partitions, stage_table
 
 # Groups whose per-partition offsets may be broadcast; beyond it, a shuffle join.
 OFFSET_BROADCAST_ROWS = 1_000_000
@@ -36,18 +36,22 @@ def with_positions(
     partitions: int | None = None,
     distinct: bool = False,
     group_count: int | None = None,
+    partition_name: str | None = None,
 ) -> DataFrame:
     """Add the exact 1-based position of every row in ascending order.
 
     Positions restart at 1 in every group of ``group_cols``; equal rows are
     interchangeable. The data is range-partitioned on (groups, order) into an
-    explicit number of partitions (never coalesced, so partition numbers are
-    stable), sorted inside each partition, and tagged with its partition id
-    and row index. Per (partition, group) counts then give each block's offset.
+    explicit number of partitions, sorted inside each partition, tagged with
+    its partition id and row index, and written once to the shared checkpoint
+    folder. Per (partition, group) counts of that copy give each block's
+    offset. The result is not in physical order; sort by the position when
+    writing ordered output.
     The offsets table has at most partitions + groups rows; it is broadcast
     when that bound is small and joined by shuffle otherwise. With
     ``distinct=True`` duplicates are removed inside the range partitions,
-    which needs no second shuffle.
+    which needs no second shuffle. ``partition_name`` keeps the range
+    partition of each row (its shard) as a column.
     """
     spark = df.sparkSession
     parts = partitions or default_partitions(spark)
@@ -59,19 +63,29 @@ def with_positions(
     tagged = ranged.sortWithinPartitions(*keys).select(
         "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_row")
     )
+    # Range bounds are sampled afresh whenever the exchange runs, so both uses
+    # below must read one materialized copy of the tagged rows.
+    tagged = stage_table(tagged, "positions")
     blocks = tagged.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select("_part", *groups, "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    blocks = blocks.select(
+        F.col("_part").alias("_block_part"),
+        *[F.col(g).alias(f"_block_{g}") for g in groups],
+        "_first",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+    )
     if groups:
         bound = group_count if group_count is not None else df.select(*groups).distinct().count()
         small = parts + bound <= OFFSET_BROADCAST_ROWS
     else:
         small = True
     side = F.broadcast(blocks) if small else blocks
-    cond = [tagged["_part"] == side["_part"]] + [tagged[g].eqNullSafe(side[g]) for g in groups]
+    cond = [F.col("_part") == F.col("_block_part")] + [F.col(g).eqNullSafe(F.col(f"_block_{g}")) for g in groups]
     joined = tagged.join(side, cond, "inner")
     position = F.col("_before") + (F.col("_row") - F.col("_first")) + F.lit(1)
-    out_cols = [tagged[c] for c in df.columns]
+    out_cols = [F.col(c) for c in df.columns]
+    if partition_name:
+        out_cols.append(F.col("_part").alias(partition_name))
     return joined.select(*out_cols, position.cast("bigint").alias(name))
 
 

@@ -11,14 +11,20 @@ is bounded by tasks x k, independent of vocabulary size and skew.
 from __future__ import annotations
 
 import math
+import sys
 from dataclasses import dataclass
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SUMMARY_SCHEMA = "word string, n_est bigint, tokens bigint"
 
+# Functions of this module run inside Python workers; pickling them by value
+# means executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _shrink(counts: pd.Series, k: int) -> pd.Series:
     """Misra-Gries reduction: subtract the (k+1)-th largest count, keep positives."""

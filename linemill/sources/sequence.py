@@ -9,6 +9,9 @@ classes are supported; anything else is rejected before any data is read.
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -17,8 +20,16 @@ WRITABLE_TYPES = {
     "org.apache.hadoop.io.LongWritable": LongType(),
     "org.apache.hadoop.io.Text": StringType(),
 }
-WRITABLE_FOR_TYPE = {"int": "org.apache.hadoop.io.IntWritable", "string": "org.apache.hadoop.io.Text"}
-SEQUENCE_OUTPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
+WRITABLE_CLASS_FOR_TYPE = {
+    "int": "org.apache.hadoop.io.IntWritable",
+    "bigint": "org.apache.hadoop.io.LongWritable",
+    "string": "org.apache.hadoop.io.Text",
+}
+BINARY_OUTPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileAsBinaryOutputFormat"
+
+# Functions of this module run inside Python workers; pickling them by value
+# means executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _hadoop(spark: SparkSession):
@@ -94,12 +105,56 @@ def read_sequence_file(spark: SparkSession, path: str, key: str = "key", value:
     return spark.createDataFrame(rdd, schema, verifySchema=False)
 
 
+def _vlong(value: int) -> bytes:
+    """Hadoop's variable-length integer encoding (``WritableUtils.writeVLong``)."""
+    if -112 <= value <= 127:
+        return bytes([value & 0xFF])
+    size = -112
+    if value < 0:
+        value ^= -1
+        size = -120
+    tmp = value
+    while tmp != 0:
+        tmp >>= 8
+        size -= 1
+    count = -(size + 120) if size < -120 else -(size + 112)
+    return bytes([size & 0xFF]) + value.to_bytes(count, "big")
+
+
+def _encoder(type_name: str):
+    """Serializer of one value into the bytes of its Writable."""
+    if type_name == "int":
+        return lambda v: v.to_bytes(4, "big", signed=True)
+    if type_name == "bigint":
+        return lambda v: v.to_bytes(8, "big", signed=True)
+    if type_name == "string":
+        def text(v: str) -> bytes:
+            data = v.encode("utf-8")
+            return _vlong(len(data)) + data
+        return text
+    raise ValueError(f"SequenceFile output takes int, bigint or string columns, not {type_name}")
+
+
+def _encode_rows(key_type: str, value_type: str):
+    encode_key, encode_value = _encoder(key_type), _encoder(value_type)
+
+    def encode(rows):
+        for k, v in rows:
+            if k is None or v is None:
+                raise ValueError("SequenceFile records cannot hold NULL keys or values")
+            yield bytearray(encode_key(k)), bytearray(encode_value(v))
+
+    return encode
+
+
 def write_sequence_file(df: DataFrame, path: str, key: str = "key", value: str = "value", mode: str = "error") -> None:
     """Write ``(key, value)`` as an uncompressed SequenceFile folder.
 
-    Key and value must be INT or STRING columns (IntWritable or Text). An empty
-    DataFrame still writes a readable file holding only the header. Modes are
-    'error' (fail when the path exists) and 'ignore' (do nothing then).
+    INT, BIGINT and STRING columns become IntWritable, LongWritable and Text.
+    Each task serializes its rows to the Writables' bytes and Hadoop's binary
+    SequenceFile writer appends them, with the classes recorded in the header.
+    An empty DataFrame still writes a readable file holding only the header.
+    Modes are 'error' (fail when the path exists) and 'ignore'.
     """
     spark = df.sparkSession
     if mode not in ("error", "errorifexists", "ignore"):
@@ -109,18 +164,20 @@ def write_sequence_file(df: DataFrame, path: str, key: str = "key", value: str =
             return
         raise FileExistsError(f"output path {path} already exists")
     types = dict(df.select(key, value).dtypes)
-    classes = []
-    for c in (key, value):
-        if types[c] not in WRITABLE_FOR_TYPE:
-            raise ValueError(f"column {c} has type {types[c]}; SequenceFile output takes int or string")
-        classes.append(WRITABLE_FOR_TYPE[types[c]])
-    rdd = df.select(key, value).rdd.map(tuple)
+    key_class, value_class = WRITABLE_CLASS_FOR_TYPE.get(types[key]), WRITABLE_CLASS_FOR_TYPE.get(types[value])
+    if key_class is None or value_class is None:
+        raise ValueError(f"SequenceFile output takes int, bigint or string columns, not {types}")
+    rdd = df.select(key, value).rdd.map(tuple).mapPartitions(_encode_rows(types[key], types[value]))
     if rdd.getNumPartitions() == 0:
         rdd = spark.sparkContext.parallelize([], 1)
     rdd.saveAsNewAPIHadoopFile(
         path,
-        SEQUENCE_OUTPUT_FORMAT,
-        keyClass=classes[0],
-        valueClass=classes[1],
-        conf={"mapreduce.output.fileoutputformat.compress": "false"},
+        BINARY_OUTPUT_FORMAT,
+        keyClass="org.apache.hadoop.io.BytesWritable",
+        valueClass="org.apache.hadoop.io.BytesWritable",
+        conf={
+            "mapreduce.output.fileoutputformat.compress": "false",
+            "mapreduce.output.seqbinaryoutputformat.key.class": key_class,
+            "mapreduce.output.seqbinaryoutputformat.value.class": value_class,
+        },
     )
