@@ -1,6 +1,6 @@
 """Column-expression building blocks shared by the operators."""
 
-from linemill.functions.checks import apply_on_error, check_on_error
+from linemill.functions.checks import apply_on_error, check_on_error, evaluate_once
 from linemill.functions.numbers import canonical_long_literal, parse_int, parse_integer, parse_long
 from linemill.functions.text import (
     base_name,
@@ -19,6 +19,7 @@ __all__ = [
     "canonical_long_literal",
     "check_on_error",
     "drop_final_cr",
+    "evaluate_once",
     "drop_trailing_spaces",
     "is_blank",
     "parse_int",

@@ -29,3 +29,14 @@ def apply_on_error(df: DataFrame, malformed: Column, on_error: str, what: str, s
         return df.filter(~malformed)
     message = F.concat(F.lit(f"malformed {what}: "), F.coalesce(F.to_json(F.struct(shown.alias("line"))), F.lit("NULL")))
     return df.filter(F.when(malformed, F.raise_error(message)).otherwise(F.lit(True)))
+
+
+def evaluate_once(df: DataFrame, keep: list[str], fields: dict[str, Column]) -> DataFrame:
+    """Select ``keep`` and ``fields``, computing each field once per row.
+
+    A filter on projected columns is pushed below the projection and would
+    compute the parsing expressions twice (once to filter, once to output).
+    Producing the fields from a one-row generator keeps filters above it.
+    """
+    row = F.struct(*[expr.alias(name) for name, expr in fields.items()])
+    return df.select(*keep, F.inline(F.array(row)))

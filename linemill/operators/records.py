@@ -19,7 +19,7 @@ from linemill.functions import (
     canonical_long_literal,
     drop_final_cr,
     drop_trailing_spaces,
-    is_blank,
+    evaluate_once,
     parse_int,
     parse_long,
     strip_controls,
@@ -33,14 +33,9 @@ def _keep(df: DataFrame, keep: Sequence[str]) -> list[str]:
 
 
 # ---------------------------------------------------------------- numbers
-
-
-def _number_fields(line: Column) -> tuple[Column, Column, Column]:
-    """(blank, value, malformed) for one-integer-per-line text."""
-    blank = F.coalesce(is_blank(line), F.lit(True))
-    value = parse_long(strip_controls(line))
-    malformed = ~blank & value.isNull()
-    return blank, value, malformed
+#
+# Each loader computes its fields once per row (``evaluate_once``), then
+# filters on them, so the parsing expressions are never evaluated twice.
 
 
 def load_numbers(lines: DataFrame, line_col: str = "line", on_error: str = "fail", keep: Sequence[str] = LINE_KEEP) -> DataFrame:
@@ -49,30 +44,41 @@ def load_numbers(lines: DataFrame, line_col: str = "line", on_error: str = "fail
     Lines are stripped of characters at or below U+0020; blank lines are
     skipped; '+12' is 12 and '007' is 7.
     """
-    line = F.col(line_col)
-    blank, value, malformed = _number_fields(line)
-    kept = lines.filter(~blank)
-    kept = apply_on_error(kept, malformed, on_error, "number line", line)
-    return kept.select(*_keep(lines, keep), value.alias("value"))
+    kept = _keep(lines, keep)
+    stripped = strip_controls(F.col(line_col))
+    fields = evaluate_once(lines, [*kept, line_col], {"_text": stripped})
+    present = fields.filter(F.col("_text") != F.lit(""))
+    parsed = present.select(*kept, line_col, parse_long(F.col("_text"), stripped=True).alias("value"))
+    checked = apply_on_error(parsed, F.col("value").isNull(), on_error, "number line", F.col(line_col))
+    return checked.select(*kept, "value")
 
 
 def number_line_rejects(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = LINE_KEEP) -> DataFrame:
     """Non-blank lines that are not a valid signed 64-bit integer, as stored."""
-    _, _, malformed = _number_fields(F.col(line_col))
-    return lines.filter(malformed).select(*_keep(lines, keep), line_col)
+    kept = _keep(lines, keep)
+    fields = evaluate_once(lines, [*kept, line_col], {"_text": strip_controls(F.col(line_col))})
+    bad = (F.col("_text") != F.lit("")) & parse_long(F.col("_text"), stripped=True).isNull()
+    return fields.filter(bad).select(*kept, line_col)
 
 
 # ------------------------------------------------------------------ pairs
 
 
-def _pair_fields(line: Column, type_name: str) -> tuple[Column, Column, Column]:
+def _pair_fields(line: Column, type_name: str) -> dict[str, Column]:
     parts = F.split(F.coalesce(line, F.lit("")), F.lit(","), 3)
-    k = parse_long(strip_controls(F.get(parts, 0)))
-    v = parse_long(strip_controls(F.get(parts, 1)))
-    if type_name == "int":
-        k, v = k.try_cast("int"), v.try_cast("int")
-    malformed = F.coalesce(k.isNull() | v.isNull(), F.lit(True))
-    return k, v, malformed
+    fields = {}
+    for name, index in (("k", 0), ("v", 1)):
+        value = parse_long(strip_controls(F.get(parts, index)), stripped=True)
+        fields[name] = value.try_cast("int") if type_name == "int" else value
+    return fields
+
+
+def _parsed_pairs(lines: DataFrame, line_col: str, keep: Sequence[str], type_name: str) -> DataFrame:
+    return evaluate_once(lines, [*_keep(lines, keep), line_col], _pair_fields(F.col(line_col), type_name))
+
+
+def _pair_malformed() -> Column:
+    return F.col("k").isNull() | F.col("v").isNull()
 
 
 def load_pairs(
@@ -86,29 +92,30 @@ def load_pairs(
 
     With ``type_name="int"`` pairs outside signed 32 bits are malformed too.
     """
-    line = F.col(line_col)
-    k, v, malformed = _pair_fields(line, type_name)
-    checked = apply_on_error(lines, malformed, on_error, "pair line", line)
-    return checked.select(*_keep(lines, keep), k.alias("k"), v.alias("v"))
+    parsed = _parsed_pairs(lines, line_col, keep, type_name)
+    checked = apply_on_error(parsed, _pair_malformed(), on_error, "pair line", F.col(line_col))
+    return checked.select(*_keep(lines, keep), "k", "v")
 
 
 def pair_line_rejects(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = LINE_KEEP) -> DataFrame:
-    _, _, malformed = _pair_fields(F.col(line_col), "bigint")
-    return lines.filter(malformed).select(*_keep(lines, keep), line_col)
+    parsed = _parsed_pairs(lines, line_col, keep, "bigint")
+    return parsed.filter(_pair_malformed()).select(*_keep(lines, keep), line_col)
 
 
 # ------------------------------------------------------------ fact lines
 
 
-def _fact_fields(line: Column) -> tuple[Column, Column, Column]:
-    """(name, id, malformed): the id is the last space-separated piece."""
+def _fact_fields(line: Column) -> dict[str, Column]:
+    """``name`` and ``id``: the id is the last space-separated piece."""
     text = drop_trailing_spaces(drop_final_cr(line))
     id_text = F.substring_index(text, " ", -1)
     has_space = F.instr(text, " ") > 0
     name = F.when(has_space, F.substring(text, F.lit(1), F.length(text) - F.length(id_text) - 1)).otherwise(F.lit(""))
-    key = parse_int(id_text)
-    malformed = F.coalesce(key.isNull(), F.lit(True))
-    return name, key, malformed
+    return {"name": name, "id": parse_int(id_text)}
+
+
+def _parsed_facts(lines: DataFrame, line_col: str, keep: Sequence[str]) -> DataFrame:
+    return evaluate_once(lines, [*_keep(lines, keep), line_col], _fact_fields(F.col(line_col)))
 
 
 def extract_trailing_key(lines: DataFrame, line_col: str = "line", on_error: str = "fail", keep: Sequence[str] = LINE_KEEP) -> DataFrame:
@@ -117,52 +124,54 @@ def extract_trailing_key(lines: DataFrame, line_col: str = "line", on_error: str
     One final CR and then trailing spaces are dropped first; a line without a
     space is a lone id with an empty name; '007' is 7.
     """
-    line = F.col(line_col)
-    name, key, malformed = _fact_fields(line)
-    checked = apply_on_error(lines, malformed, on_error, "fact line", line)
-    return checked.select(*_keep(lines, keep), name.alias("name"), key.alias("id"))
+    parsed = _parsed_facts(lines, line_col, keep)
+    checked = apply_on_error(parsed, F.col("id").isNull(), on_error, "fact line", F.col(line_col))
+    return checked.select(*_keep(lines, keep), "name", "id")
 
 
 def fact_line_rejects(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = LINE_KEEP) -> DataFrame:
-    _, _, malformed = _fact_fields(F.col(line_col))
-    return lines.filter(malformed).select(*_keep(lines, keep), line_col)
+    parsed = _parsed_facts(lines, line_col, keep)
+    return parsed.filter(F.col("id").isNull()).select(*_keep(lines, keep), line_col)
 
 
 # ------------------------------------------------------- dimension lines
 
 
-def _address_fields(line: Column) -> tuple[Column, Column, Column]:
-    """(id, place, malformed): the id is the text before the first space."""
+def _address_fields(line: Column) -> dict[str, Column]:
+    """``id`` (text before the first space) and ``place`` (the rest, stripped)."""
     text = F.coalesce(line, F.lit(""))
     first_space = F.instr(text, " ")
-    key = parse_int(F.substring_index(text, " ", 1))
+    key = F.when(first_space > 0, parse_int(F.substring_index(text, " ", 1)))
     place = strip_controls(F.substring(text, first_space + 1, F.lit(2147483647)))
-    malformed = F.coalesce((first_space == 0) | key.isNull() | (place == F.lit("")), F.lit(True))
-    return key, place, malformed
+    return {"id": key, "place": place}
+
+
+def _address_malformed() -> Column:
+    return F.col("id").isNull() | (F.col("place") == F.lit(""))
+
+
+def _parsed_addresses(lines: DataFrame, line_col: str, keep: Sequence[str]) -> DataFrame:
+    return evaluate_once(lines, [*_keep(lines, keep), line_col], _address_fields(F.col(line_col)))
 
 
 def parse_addresses(lines: DataFrame, line_col: str = "line", on_error: str = "fail", keep: Sequence[str] = ("line_no",)) -> DataFrame:
     """'<id> <place name>' lines to ``id INT`` and ``place``; names keep inner spaces."""
-    line = F.col(line_col)
-    key, place, malformed = _address_fields(line)
-    checked = apply_on_error(lines, malformed, on_error, "dimension line", line)
-    return checked.select(*_keep(lines, keep), key.alias("id"), place.alias("place"))
+    parsed = _parsed_addresses(lines, line_col, keep)
+    checked = apply_on_error(parsed, _address_malformed(), on_error, "dimension line", F.col(line_col))
+    return checked.select(*_keep(lines, keep), "id", "place")
 
 
 def address_line_rejects(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ("line_no",)) -> DataFrame:
-    _, _, malformed = _address_fields(F.col(line_col))
-    return lines.filter(malformed).select(*_keep(lines, keep), line_col)
+    parsed = _parsed_addresses(lines, line_col, keep)
+    return parsed.filter(_address_malformed()).select(*_keep(lines, keep), line_col)
 
 
 # --------------------------------------------------------------- contacts
 
 
-def _contact_fields(line: Column, key_index: int, name_index: int, tel_index: int, min_fields: int):
-    parts = F.split(drop_final_cr(F.coalesce(line, F.lit(""))), F.lit(","))
-    malformed = F.size(parts) < F.lit(min_fields)
-    key = F.get(parts, key_index)
-    value = F.concat(F.lit("Name:"), F.get(parts, name_index), F.lit(", Tel:"), F.get(parts, tel_index))
-    return key, value, malformed
+def _contact_parts(lines: DataFrame, line_col: str, keep: Sequence[str]) -> DataFrame:
+    parts = F.split(drop_final_cr(F.coalesce(F.col(line_col), F.lit(""))), F.lit(","))
+    return evaluate_once(lines, [*_keep(lines, keep), line_col], {"_parts": parts})
 
 
 def project_contacts(
@@ -179,15 +188,17 @@ def project_contacts(
     Fields are 0-based and untrimmed; a comma inside a name shifts the later
     fields, as written; lines with fewer than ``min_fields`` fields are malformed.
     """
-    line = F.col(line_col)
-    key, value, malformed = _contact_fields(line, key_index, name_index, tel_index, min_fields)
-    checked = apply_on_error(lines, malformed, on_error, "contact line", line)
-    return checked.select(key.alias("city"), value.alias("value"))
+    parsed = _contact_parts(lines, line_col, ())
+    malformed = F.size("_parts") < F.lit(min_fields)
+    checked = apply_on_error(parsed, malformed, on_error, "contact line", F.col(line_col))
+    parts = F.col("_parts")
+    value = F.concat(F.lit("Name:"), F.get(parts, name_index), F.lit(", Tel:"), F.get(parts, tel_index))
+    return checked.select(F.get(parts, key_index).alias("city"), value.alias("value"))
 
 
 def contact_line_rejects(lines: DataFrame, line_col: str = "line", min_fields: int = 5, keep: Sequence[str] = LINE_KEEP) -> DataFrame:
-    _, _, malformed = _contact_fields(F.col(line_col), 3, 1, 4, min_fields)
-    return lines.filter(malformed).select(*_keep(lines, keep), line_col)
+    parsed = _contact_parts(lines, line_col, keep)
+    return parsed.filter(F.size("_parts") < F.lit(min_fields)).select(*_keep(lines, keep), line_col)
 
 
 # ---------------------------------------------------------------- lookups

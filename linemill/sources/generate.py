@@ -23,7 +23,7 @@ def generate_pairs(spark: SparkSession, files: int = 100, rows_per_file: int = 1
     total = files * rows_per_file
     ids = spark.range(0, total, numPartitions=partitions or max(1, min(files, 1000)))
     return ids.select(
-        (F.col("id") // rows_per_file + 1).cast("int").alias("file_no"),
+        (F.floor(F.col("id") / F.lit(rows_per_file)) + 1).cast("int").alias("file_no"),
         (_draw(seed, "k", key_max) + 1).alias("k"),
         _draw(seed, "v", value_count).alias("v"),
     )

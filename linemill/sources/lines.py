@@ -19,10 +19,27 @@ from linemill.functions import base_name
 LINE_SCHEMA = StructType([StructField("value", StringType(), True)])
 
 
-def read_table(spark: SparkSession, folder: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """A Parquet table ``<folder>/<name>.parquet``, optionally pruned to columns."""
+def read_table(spark: SparkSession, folder: str, name: str, columns: Sequence[str] | None = None,
+               spread: bool = True) -> DataFrame:
+    """A Parquet table ``<folder>/<name>.parquet``, optionally pruned to columns.
+
+    A table stored as fewer splits than the cluster has task slots (a small
+    file, or one row group) would run every narrow step in a few tasks; with
+    ``spread`` such a scan is hash-distributed over all slots once. A large
+    table already has enough splits and is left as it is.
+    """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    return df.select(*columns) if columns else df
+    if columns:
+        df = df.select(*columns)
+    return spread_small_input(df) if spread else df
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """``df`` spread over all task slots when its scan has fewer splits than slots."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, F.monotonically_increasing_id())
 
 
 def decoded_path(path_col=None):
