@@ -35,11 +35,17 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: Sequence[st
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
-    """``df`` spread over all task slots when its scan has fewer splits than slots."""
+    """``df`` spread over all task slots when its scan has fewer splits than slots.
+
+    Rows are hash-distributed on all their columns: a deterministic
+    partitioning, so retried tasks see the same rows and filters and column
+    pruning still reach the Parquet scan below the exchange. Only inputs
+    smaller than one split per slot take this path.
+    """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= slots:
         return df
-    return df.repartition(slots, F.monotonically_increasing_id())
+    return df.repartition(slots, *df.columns)
 
 
 def decoded_path(path_col=None):

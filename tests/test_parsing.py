@@ -6,7 +6,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from conftest import lines_df, rows
 from linemill.functions import parse_long, strip_controls
@@ -121,4 +120,3 @@ def test_key_lookup_reaches_the_scan(spark, tmp_path):
     spark.createDataFrame(RECORDS, "key bigint, value string").write.parquet(path)
     plan = records.lookup_by_key(spark.read.parquet(path), "7")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(key), EqualTo(key,7)]" in plan
-    assert F is not None
