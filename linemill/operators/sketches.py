@@ -1,76 +1,78 @@
 """Mergeable frequency summaries computed inside map tasks.
 
 ``misra_gries`` keeps at most ``k`` counters per task (Misra and Gries, 1982;
-mergeability per Agarwal et al., "Mergeable Summaries", PODS 2012). Tokens are
-handed to the task in Arrow batches; the task folds each batch into a pandas
-counter table and shrinks it whenever it grows past a few times ``k``. Only
-the final counters of every task are shuffled and summed, so the result size
-is bounded by tasks x k, independent of vocabulary size and skew.
+mergeability per Agarwal et al., "Mergeable Summaries", PODS 2012). Tokens
+reach the task as Arrow record batches; each batch is counted with Arrow's
+hash kernels and folded into the task's counter table, which is shrunk to
+``k`` counters whenever it grows past a few times ``k``. Only the final
+counters of every task are shuffled and summed, so the shuffle is bounded by
+tasks x k, independent of vocabulary size and skew.
+
+Every shrink subtracts the (k+1)-th largest count from all counters and so
+removes at least (k+1) times that amount from the summarized total; the
+counters therefore undercount by at most total / (k+1), and summing the
+summaries of all tasks keeps that bound for the overall total.
 """
 
 from __future__ import annotations
 
 import math
 import sys
-from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SUMMARY_SCHEMA = "word string, n_est bigint, tokens bigint"
+SUMMARY_SCHEMA = "item string, n_est bigint"
 
 # Functions of this module run inside Python workers; pickling them by value
 # means executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _shrink(counts: pd.Series, k: int) -> pd.Series:
+def _shrink(table: pa.Table, k: int) -> pa.Table:
     """Misra-Gries reduction: subtract the (k+1)-th largest count, keep positives."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
+    if table.num_rows <= k:
+        return table
+    top = pc.select_k_unstable(table, k + 1, [("n", "descending")])
+    threshold = table["n"].take(top).to_pylist()[-1]
+    reduced = pc.subtract(table["n"], threshold)
+    return pa.table({"item": table["item"], "n": reduced}).filter(pc.greater(reduced, 0))
+
+
+def _merge(acc: pa.Table | None, part: pa.Table) -> pa.Table:
+    if acc is None:
+        return part
+    summed = pa.concat_tables([acc, part]).group_by("item").aggregate([("n", "sum")])
+    return summed.rename_columns(["item", "n"])
 
 
-def _summarize_partition(k: int, column: str):
+def _summarize_partition(k: int):
     def run(batches):
-        counts = pd.Series(dtype="int64")
-        total = 0
+        acc = None
         for batch in batches:
-            values = batch[column].dropna()
-            total += len(values)
-            if values.empty:
+            values = batch.column(0).drop_null()
+            if len(values) == 0:
                 continue
-            counts = counts.add(values.value_counts(), fill_value=0).astype("int64")
-            if len(counts) > 8 * k:
-                counts = _shrink(counts, k)
-        counts = _shrink(counts, k)
-        out = pd.DataFrame({"word": counts.index.astype(object), "n_est": counts.values.astype("int64")})
-        out["tokens"] = 0
-        yield out
-        yield pd.DataFrame({"word": [None], "n_est": [0], "tokens": [total]})
+            counted = pc.value_counts(values)
+            part = pa.table({"item": counted.field("values").cast(pa.string()),
+                             "n": counted.field("counts").cast(pa.int64())})
+            acc = _merge(acc, part)
+            if acc.num_rows > 8 * k:
+                acc = _shrink(acc, k)
+        if acc is None:
+            return
+        final = _shrink(acc, k)
+        yield pa.RecordBatch.from_arrays([final["item"].combine_chunks(), final["n"].combine_chunks()],
+                                         names=["item", "n_est"])
 
     return run
 
 
-@dataclass
-class FrequencySummary:
-    counters: DataFrame  # word, n_est: merged counters, each an undercount by at most error x total
-    total: int  # exact number of items summarized
-
-
-def misra_gries(items: DataFrame, column: str, error: float) -> FrequencySummary:
-    """Heavy-hitter counters of ``column`` with undercount at most ``error`` x total."""
+def misra_gries(items: DataFrame, column: str, error: float) -> DataFrame:
+    """``(item, n_est)`` counters of ``column``, each undercounting by at most ``error`` x total."""
     k = max(1, math.ceil(1.0 / error))
-    partial = items.select(column).mapInPandas(_summarize_partition(k, column), SUMMARY_SCHEMA)
-    merged = (
-        partial.groupBy("word")
-        .agg(F.sum("n_est").alias("n_est"), F.sum("tokens").alias("tokens"))
-        .persist()
-    )
-    total = merged.agg(F.coalesce(F.sum("tokens"), F.lit(0))).first()[0]
-    counters = merged.filter(F.col("word").isNotNull()).select("word", F.col("n_est").cast("bigint").alias("n_est"))
-    return FrequencySummary(counters=counters, total=int(total))
+    partial = items.select(F.col(column).cast("string")).mapInArrow(_summarize_partition(k), SUMMARY_SCHEMA)
+    return partial.groupBy("item").agg(F.sum("n_est").cast("bigint").alias("n_est"))

@@ -80,30 +80,34 @@ def top_words_per_source(lines: DataFrame, n: int = 10, line_col: str = "line",
     return ranked.filter(F.col("rank") <= n).select(source_col, "rank", "word", "n")
 
 
-def token_summary(lines: DataFrame, line_col: str = "line", rsd: float = 0.01) -> DataFrame:
-    """One row: exact ``tokens`` total and HyperLogLog++ estimate ``distinct_words``."""
+def token_summary(lines: DataFrame, line_col: str = "line", lg_k: int = 14) -> DataFrame:
+    """One row: exact ``tokens`` total and ``distinct_words`` from an HLL sketch.
+
+    Each task builds a DataSketches HLL sketch of 2^lg_k buckets (relative
+    standard error about 1.04 / sqrt(2^lg_k), 0.8% at lg_k=14) and only the
+    sketches are merged.
+    """
     words = tokenize(lines, line_col)
     return words.agg(
         F.count(F.lit(1)).alias("tokens"),
-        F.approx_count_distinct("word", rsd).cast("bigint").alias("distinct_words"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)), F.lit(0)).cast("bigint").alias("distinct_words"),
     )
 
 
 def frequent_words(lines: DataFrame, support: float = 0.005, line_col: str = "line", error: float = 0.0005) -> DataFrame:
     """Tokens making up at least ``support`` of all occurrences: ``(word, n_est)``.
 
-    Each map task keeps a Misra-Gries summary of ``ceil(1 / error)`` counters
-    over its own tokens (the operator ``linemill.operators.sketches`` runs on
-    Arrow batches inside the task). Only those summaries are shuffled, so the
-    shuffle is bounded by tasks x counters whatever the vocabulary size. Merged
-    summaries undercount by at most ``error`` x total, so reporting estimates
-    at or above ``(support - error)`` x total returns every frequent token and
-    nothing below ``support - 2 error``.
+    The exact token total comes from one aggregate; the counts come from
+    per-task Misra-Gries summaries of ``ceil(1 / error)`` counters
+    (``linemill.operators.sketches``), so only those counters are shuffled.
+    They undercount by at most ``error`` x total, so keeping estimates at or
+    above ``(support - error)`` x total returns every token with at least
+    ``support`` of the total and none below ``support - error``.
     """
     from linemill.operators.sketches import misra_gries
 
     words = tokenize(lines, line_col)
-    summary = misra_gries(words, "word", error)
-    total = summary.total
+    total = words.count()
+    counters = misra_gries(words, "word", error)
     threshold = (support - error) * total
-    return summary.counters.filter(F.col("n_est") >= F.lit(threshold)).select("word", "n_est")
+    return counters.filter(F.col("n_est") >= F.lit(threshold)).select(F.col("item").alias("word"), "n_est")

@@ -70,9 +70,14 @@ def approx_range_boundaries(spark: SparkSession, folder: str, num_shards: int =
 
 
 def approx_distinct_pair_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """``(pairs, distinct_keys)``: exact pair count, estimated distinct keys."""
+    """``(pairs, distinct_keys)``: exact pair count, distinct keys from an HLL sketch.
+
+    Each task builds a 2^16-bucket DataSketches HLL sketch (relative standard
+    error about 0.4%); only the sketches are merged.
+    """
     pairs = _pairs(spark, folder)
-    return pairs.agg(F.count(F.lit(1)).alias("pairs"), F.approx_count_distinct("k", 0.005).cast("bigint").alias("distinct_keys"))
+    estimate = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("k", 16)), F.lit(0)).cast("bigint")
+    return pairs.agg(F.count(F.lit(1)).alias("pairs"), estimate.alias("distinct_keys"))
 
 
 def pack_pairs_sequence(spark: SparkSession, folder: str, on_error: str = "drop") -> DataFrame:

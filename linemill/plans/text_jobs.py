@@ -59,7 +59,7 @@ def top_words_per_file(spark: SparkSession, folder: str, n: int = 10) -> DataFra
 
 def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
     """``(tokens, distinct_words)``: exact token total, estimated vocabulary size."""
-    return words.token_summary(_lines(spark, folder), rsd=0.01)
+    return words.token_summary(_lines(spark, folder))
 
 
 def approx_top_words(spark: SparkSession, folder: str, support: float = 0.005) -> DataFrame:

@@ -29,14 +29,3 @@ def tables() -> str:
     if not root:
         pytest.skip("TEST_DATA_DIR is not set")
     return os.path.join(root, "sf0.01")
-
-
-def rows(df, *cols):
-    """Sorted plain tuples of the given columns (all columns when none given)."""
-    picked = df.select(*cols) if cols else df
-    return sorted(tuple(r) for r in picked.collect())
-
-
-def lines_df(spark, lines, path="/data/f1"):
-    """A line table like the stored ones: file_path, line_no, line."""
-    return spark.createDataFrame([(path, i + 1, line) for i, line in enumerate(lines)], "file_path string, line_no bigint, line string")

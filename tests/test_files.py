@@ -5,7 +5,7 @@ from __future__ import annotations
 import gzip
 from collections import Counter
 
-from conftest import rows
+from helpers import rows
 from linemill.operators import files
 from linemill.plans import file_jobs
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import PySparkException
 
-from conftest import lines_df, rows
+from helpers import lines_df, rows
 from linemill.operators import joins
 from linemill.plans import join_jobs
 

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import rows
+from helpers import rows
 from linemill.operators import ordering
 
 PAIRS = [(20001, 1), (9, 1), (20000, 0), (10, 1), (9, 1), (-5, 2), (40000, 2), (60000, 0), (80000, 2), (80001, 0)]

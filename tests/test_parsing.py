@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
-from conftest import lines_df, rows
+from helpers import lines_df, rows
 from linemill.functions import parse_long, strip_controls
 from linemill.operators import records
 

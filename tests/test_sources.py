@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows
+from helpers import rows
 from linemill.plans import contact_jobs, number_jobs, pair_jobs, record_jobs, text_jobs
 from linemill.sources import lines as line_sources
 from linemill.sources import sequence

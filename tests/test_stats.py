@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import PySparkException
 
-from conftest import rows
+from helpers import rows
 from linemill.functions import base_name
 from linemill.operators import records, stats
 

@@ -6,7 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from conftest import rows
+from helpers import rows
 from linemill.operators import words
 from linemill.sources.lines import read_table
 
