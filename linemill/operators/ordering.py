@@ -121,7 +121,7 @@ def with_shard(sorted_df: DataFrame, name: str = "shard") -> DataFrame:
     return sorted_df.withColumn(name, F.spark_partition_id())
 
 
-def sort_composite(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def sort_composite(df: DataFrame, cols: Sequence[str | Column]) -> DataFrame:
     """Total ascending order by several columns (NULL first, NaN last, -0.0 = 0.0)."""
     return df.orderBy(*cols)
 

@@ -37,7 +37,7 @@ def contacts_by_city_job(lines: DataFrame, base: str, on_error: str = "fail", mo
     return write_multi_format(projected, base, CONTACT_SINKS, ["city", "value"], by_col="city", mode=mode)
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------- expected results as DuckDB SQL
 
 # One final CR dropped, split on every comma; at least five fields.
 CONTACT_PARSE_SQL = r"""

@@ -106,7 +106,7 @@ def read_compacted(spark: SparkSession, out: str) -> DataFrame:
     return joined.select("dir", pos.alias("pos"), "line")
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------- expected results as DuckDB SQL
 
 # Lines end at LF, a CR before LF is dropped, a final LF closes the last line.
 FILE_LINES_SQL = r"""

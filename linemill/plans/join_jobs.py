@@ -75,7 +75,7 @@ def factory_address_report_job(facts: DataFrame, dim: DataFrame, out: str, on_er
     return report
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------- expected results as DuckDB SQL
 
 # Fact lines: one final CR and trailing spaces dropped; id is the last space-separated piece.
 FACT_PARSE_SQL = r"""

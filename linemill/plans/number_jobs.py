@@ -133,7 +133,7 @@ def sum_and_count_job(spark: SparkSession, inputs: str | Sequence[str], out: str
     return summary
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------- expected results as DuckDB SQL
 
 # Lines stripped of U+0000..U+0020 at both ends; valid when a signed 64-bit integer.
 NUMBER_PARSE_SQL = r"""

@@ -140,7 +140,7 @@ def sort_packed_pairs(spark: SparkSession, packed: str, out: str, bounds: Sequen
     return positioned.select("k", "v", ordering.fixed_bucket(F.col("k"), bounds).alias("bucket"), "pos")
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------- expected results as DuckDB SQL
 
 # First two comma-separated fields, stripped of U+0000..U+0020, as signed 64-bit integers.
 PAIR_PARSE_SQL = r"""

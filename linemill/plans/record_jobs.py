@@ -18,6 +18,12 @@ RECORD_TABLE = "tagged_records"
 POINT_TABLE = "geo_points"
 
 
+
+def point_order() -> list:
+    """Sort keys of points; adding 0.0 makes -0.0 and 0.0 equal, NULL sorts first and NaN last."""
+    return [F.col("longitude") + F.lit(0.0), F.col("latitude") + F.lit(0.0), F.col("point_id")]
+
+
 def _records(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, RECORD_TABLE, ["key", "value"])
 
@@ -51,8 +57,7 @@ def sort_points(spark: SparkSession, folder: str) -> DataFrame:
     NaN after every number.
     """
     points = read_table(spark, folder, POINT_TABLE, ["point_id", "longitude", "latitude"])
-    keys = [F.col("longitude") + F.lit(0.0), F.col("latitude") + F.lit(0.0), F.col("point_id")]
-    return ordering.with_positions(points, keys)
+    return ordering.with_positions(points, point_order())
 
 
 # ------------------------------------------------------------- file jobs
@@ -96,11 +101,11 @@ def key_length_top_job(records_df: DataFrame, out: str, n: int = 10, mode: str =
 
 def sort_points_job(points: DataFrame, out: str, mode: str = "error") -> None:
     """Write 'point_id<TAB>longitude<TAB>latitude' lines in coordinate order."""
-    ordered = ordering.sort_composite(points, ["longitude", "latitude", "point_id"])
+    ordered = ordering.sort_composite(points, point_order())
     write_kv_text(ordered, out, ["point_id", "longitude", "latitude"], mode)
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------- expected results as DuckDB SQL
 
 KEY_LENGTH_HISTOGRAM_SQL = r"""
 SELECT key_len, n, CAST(n * 100 AS DOUBLE) / sum(n) OVER () AS pct,

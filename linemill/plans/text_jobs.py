@@ -100,7 +100,7 @@ def top_words_job(spark: SparkSession, inputs: str | Sequence[str], out: str, n:
     return top
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------- expected results as DuckDB SQL
 
 # Token occurrences of every stored line; separators are space, tab, LF, CR, FF.
 TOKENS_SQL = r"""

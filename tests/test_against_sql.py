@@ -1,4 +1,4 @@
-"""Every table query agrees with its reference SQL, run by DuckDB over the same tables."""
+"""Every table query agrees with the DuckDB SQL that states its result, over the same tables."""
 
 from __future__ import annotations
 
