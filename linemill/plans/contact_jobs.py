@@ -8,6 +8,7 @@ default output, per-city folders, a named text output and a named
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linemill.operators import records
 from linemill.sources.lines import read_table
@@ -31,6 +32,12 @@ def contact_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return records.contact_line_rejects(_lines(spark, folder))
 
 
+def city_contact_counts(spark: SparkSession, folder: str, on_error: str = "drop") -> DataFrame:
+    """``(city, n)``: valid contacts per city, the size of each per-city folder."""
+    projected = records.project_contacts(_lines(spark, folder), on_error=on_error)
+    return projected.groupBy("city").agg(F.count(F.lit(1)).alias("n"))
+
+
 def contacts_by_city_job(lines: DataFrame, base: str, on_error: str = "fail", mode: str = "error") -> dict[str, str]:
     """Write 'city<TAB>value' records to every sink in ``CONTACT_SINKS`` under ``base``."""
     projected = records.project_contacts(lines, on_error=on_error)
@@ -54,3 +61,7 @@ CONTACTS_BY_CITY_SQL = (
 STREAMING_CONTACTS_BY_CITY_SQL = CONTACTS_BY_CITY_SQL
 
 CONTACT_LINE_REJECTS_SQL = r"SELECT file_path, line_no, line FROM (" + CONTACT_PARSE_SQL + ") WHERE len(parts) < 5"
+
+CITY_CONTACT_COUNTS_SQL = (
+    r"SELECT parts[4] AS city, count(*) AS n FROM (" + CONTACT_PARSE_SQL + ") WHERE len(parts) >= 5 GROUP BY 1"
+)

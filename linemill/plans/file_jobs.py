@@ -36,6 +36,22 @@ def compact_small_files_unordered(spark: SparkSession, folder: str) -> DataFrame
     return compaction.file_lines(_files(spark, folder)).select("dir", "line")
 
 
+def small_file_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """``(dir, files, lines, empty_files, unterminated_files)`` per directory.
+
+    The figures that size a compaction: how many files and lines it merges,
+    how many files are empty, and how many end without a final newline.
+    """
+    files = read_table(spark, folder, FILES_TABLE, ["dir", "body"])
+    body = F.col("body")
+    return files.groupBy("dir").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum(F.size(body_lines(body))).cast("bigint").alias("lines"),
+        F.count(F.when(body == "", 1)).alias("empty_files"),
+        F.count(F.when((body != "") & ~body.endswith("\n"), 1)).alias("unterminated_files"),
+    )
+
+
 def gzip_archive(spark: SparkSession, folder: str, num_files: int = 4) -> DataFrame:
     """``(dir, pos, line)`` read back from a freshly written gzip archive."""
     out = scratch_path(spark, "gzip-archive")
@@ -127,3 +143,11 @@ GZIP_ARCHIVE_SQL = MERGE_SMALL_FILES_SQL
 COMPACT_SMALL_FILES_UNORDERED_SQL = r"SELECT dir, line FROM (" + FILE_LINES_SQL + ")"
 
 STREAMING_MERGE_SMALL_FILES_SQL = r"SELECT dir, file_name, CAST(line_no AS BIGINT) AS line_no, line FROM (" + FILE_LINES_SQL + ")"
+
+SMALL_FILE_SIZES_SQL = r"""
+SELECT f.dir, f.files, coalesce(l.lines, 0) AS lines, f.empty_files, f.unterminated_files
+FROM (SELECT dir, count(*) AS files, count(*) FILTER (WHERE body = '') AS empty_files,
+             count(*) FILTER (WHERE body <> '' AND NOT suffix(body, chr(10))) AS unterminated_files
+      FROM small_files GROUP BY dir) f
+LEFT JOIN (SELECT dir, count(*) AS lines FROM (""" + FILE_LINES_SQL + r""") GROUP BY dir) l USING (dir)
+"""

@@ -8,6 +8,7 @@ per id (the highest line number wins) and broadcast after a size check.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linemill.operators import joins, records
 from linemill.sources.lines import read_table
@@ -40,6 +41,23 @@ def address_latest(spark: SparkSession, folder: str, on_error: str = "drop") ->
     return resolve_addresses(read_table(spark, folder, DIM_TABLE, ["line_no", "line"]), on_error)
 
 
+def address_replacements(spark: SparkSession, folder: str, on_error: str = "drop") -> DataFrame:
+    """``(id, lines, first_line_no, last_line_no, place)`` for ids given by several valid lines.
+
+    ``place`` is the one that wins (from the last line); the earlier lines are
+    the ones a latest-wins lookup replaces.
+    """
+    parsed = records.parse_addresses(read_table(spark, folder, DIM_TABLE, ["line_no", "line"]), on_error=on_error)
+    grouped = parsed.groupBy("id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.min("line_no").alias("first_line_no"),
+        F.max(F.struct("line_no", "place")).alias("_last"),
+    )
+    return grouped.filter(F.col("lines") > 1).select(
+        "id", "lines", "first_line_no", F.col("_last.line_no").alias("last_line_no"), F.col("_last.place").alias("place")
+    )
+
+
 def address_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return records.address_line_rejects(read_table(spark, folder, DIM_TABLE, ["line_no", "line"]))
 
@@ -129,3 +147,10 @@ SELECT row_number() OVER (ORDER BY line) AS pos, line FROM texts
 UNION ALL
 SELECT 0, concat_ws(chr(9), 'factoryname', 'addressID', 'addressname') WHERE EXISTS (SELECT 1 FROM texts)"""
 )
+
+ADDRESS_REPLACEMENTS_SQL = (
+    r"""SELECT id, count(*) AS lines, min(line_no) AS first_line_no, max(line_no) AS last_line_no,
+       arg_max(place, line_no) AS place FROM ("""
+    + ADDRESS_PARSE_SQL
+    + ") WHERE id IS NOT NULL AND place <> '' GROUP BY id HAVING count(*) > 1"
+)

@@ -33,6 +33,11 @@ def key_length_histogram(spark: SparkSession, folder: str, total: int | None = N
     return stats.key_length_distribution(_records(spark, folder), "key", total)
 
 
+def key_length_histogram_fixed_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Key-length shares against a fixed total of 100000 records (labels such as '90.0%')."""
+    return key_length_histogram(spark, folder, total=100000)
+
+
 def key_length_top10(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """``(key_len, rank, key, value, pct_label)``: first ``n`` records per key length."""
     return stats.first_per_key_length(_records(spark, folder), n)
@@ -144,3 +149,8 @@ SELECT point_id, longitude, latitude,
        row_number() OVER (ORDER BY longitude + 0.0 NULLS FIRST, latitude + 0.0 NULLS FIRST, point_id) AS pos
 FROM geo_points
 """
+
+KEY_LENGTH_HISTOGRAM_FIXED_TOTAL_SQL = r"""
+SELECT key_len, n, CAST(n * 100 AS DOUBLE) / 100000 AS pct, concat(CAST(n * 100 // 100000 AS BIGINT), '.0%') AS pct_label
+FROM (SELECT CAST(length(CAST(key AS VARCHAR)) AS INTEGER) AS key_len, count(*) AS n FROM tagged_records GROUP BY 1)
+"""

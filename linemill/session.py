@@ -25,6 +25,9 @@ def build_session(app_name: str = "linemill", master: str | None = None, conf: d
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        # Streaming state (running counts per word or file) can outgrow memory; RocksDB keeps it on disk.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     settings.update(conf or {})
     for key, value in settings.items():

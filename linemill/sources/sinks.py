@@ -42,15 +42,20 @@ def write_single_text_file(df: DataFrame, path: str, cols: Sequence[str | Column
 
 
 def write_by_column(df: DataFrame, path: str, col: str, cols: Sequence[str], mode: str = "error",
-                    folder_col: str = "_folder") -> None:
+                    folder_col: str = "_folder", partitions: int | None = None) -> None:
     """Write every row under a folder named by ``col``, keeping ``col`` in the line.
 
     The folder value is a copy of the column, so the record itself keeps the
-    exact value (empty, with '/' or with trailing spaces). Map-only: each task
-    writes its own rows, so a hot value is spread over all tasks.
+    exact value (empty, with '/' or with trailing spaces). Rows are first
+    range-partitioned on (value, record): each task then holds a contiguous
+    run of values, so the output has about tasks + values files instead of
+    tasks x values, and a value holding a third of the rows is still split
+    over many tasks.
     """
+    parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     copied = df.withColumn(folder_col, F.col(col))
-    write_kv_text(copied, path, cols, mode, partition_by=[folder_col])
+    ranged = copied.repartitionByRange(parts, folder_col, *cols)
+    write_kv_text(ranged, path, cols, mode, partition_by=[folder_col])
 
 
 def write_multi_format(df: DataFrame, base: str, sinks: Mapping[str, str], cols: Sequence[str], by_col: str | None = None,

@@ -49,6 +49,10 @@ CASES = [
     (file_jobs.merge_small_files, file_jobs.MERGE_SMALL_FILES_SQL),
     (file_jobs.gzip_archive, file_jobs.GZIP_ARCHIVE_SQL),
     (file_jobs.compact_small_files_unordered, file_jobs.COMPACT_SMALL_FILES_UNORDERED_SQL),
+    (file_jobs.small_file_sizes, file_jobs.SMALL_FILE_SIZES_SQL),
+    (contact_jobs.city_contact_counts, contact_jobs.CITY_CONTACT_COUNTS_SQL),
+    (join_jobs.address_replacements, join_jobs.ADDRESS_REPLACEMENTS_SQL),
+    (record_jobs.key_length_histogram_fixed_total, record_jobs.KEY_LENGTH_HISTOGRAM_FIXED_TOTAL_SQL),
 ]
 
 TABLES = ["doc_lines", "number_lines", "pair_lines", "tagged_records", "contact_lines", "factory_lines",
