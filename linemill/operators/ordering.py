@@ -116,11 +116,6 @@ def sort_sampled_ranges(df: DataFrame, keys: Sequence[str] = ("k", "v"), num_sha
     return df.repartitionByRange(num_shards, *keys).sortWithinPartitions(*keys)
 
 
-def with_shard(sorted_df: DataFrame, name: str = "shard") -> DataFrame:
-    """Tag each row of a range-sorted DataFrame with the partition holding it."""
-    return sorted_df.withColumn(name, F.spark_partition_id())
-
-
 def sort_composite(df: DataFrame, cols: Sequence[str | Column]) -> DataFrame:
     """Total ascending order by several columns (NULL first, NaN last, -0.0 = 0.0)."""
     return df.orderBy(*cols)

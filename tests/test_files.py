@@ -5,6 +5,9 @@ from __future__ import annotations
 import gzip
 from collections import Counter
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from helpers import rows
 from linemill.operators import files
 from linemill.plans import file_jobs
@@ -65,3 +68,21 @@ def test_unordered_compaction_keeps_the_multiset(spark, tmp_path):
     assert all(len({p.parent for p in ps}) <= 2 for ps in per_dir.values())
     back = Counter(line for _, line in rows(spark.read.schema(file_jobs.OUTPUT_SCHEMA).option("lineSep", "\n").text(str(out)), "dir", "value"))
     assert back == Counter(line for _, _, _, line in rows(files.file_lines(files_df(spark))))
+
+
+def python_lines(body):
+    """Lines of a body: pieces before an LF lose one trailing CR; an empty last piece is no line."""
+    pieces = body.split("\n")
+    lines = [p[:-1] if p.endswith("\r") else p for p in pieces[:-1]]
+    return lines + ([pieces[-1]] if pieces[-1] != "" else [])
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.text(alphabet="ab\r\n", max_size=10), min_size=1, max_size=8))
+def test_body_lines_match_python(spark, bodies):
+    df = spark.createDataFrame([("d", f"f{i}", b) for i, b in enumerate(bodies)], "dir string, file_name string, body string")
+    got = {}
+    for r in files.file_lines(df).collect():
+        got.setdefault(r.file_name, []).append((r.line_no, r.line))
+    for i, body in enumerate(bodies):
+        assert [line for _, line in sorted(got.get(f"f{i}", []))] == python_lines(body), repr(body)
