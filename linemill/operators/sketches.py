@@ -37,7 +37,7 @@ def _shrink(table: pa.Table, k: int) -> pa.Table:
     if table.num_rows <= k:
         return table
     top = pc.select_k_unstable(table, k + 1, [("n", "descending")])
-    threshold = table["n"].take(top).to_pylist()[-1]
+    threshold = pc.min(table["n"].take(top)).as_py()
     reduced = pc.subtract(table["n"], threshold)
     return pa.table({"item": table["item"], "n": reduced}).filter(pc.greater(reduced, 0))
 
@@ -46,7 +46,7 @@ def _merge(acc: pa.Table | None, part: pa.Table) -> pa.Table:
     if acc is None:
         return part
     summed = pa.concat_tables([acc, part]).group_by("item").aggregate([("n", "sum")])
-    return summed.rename_columns(["item", "n"])
+    return summed.select(["item", "n_sum"]).rename_columns(["item", "n"])
 
 
 def _summarize_partition(k: int):

@@ -96,3 +96,18 @@ def test_approximations_on_the_text_table(spark, tables):
     for word, n_est in frequent.items():
         assert counts[word] >= 0.004 * total
         assert abs(n_est - counts[word]) <= 0.001 * total
+
+
+def test_misra_gries_bound_with_small_summaries(spark):
+    from linemill.operators.sketches import misra_gries
+
+    # Skewed made-up tokens: a few frequent ones and a long tail, spread over several tasks.
+    items = [f"w{i % 7}" for i in range(3000)] + [f"tail{i}" for i in range(4000)]
+    df = spark.createDataFrame([(w,) for w in items], "word string").repartition(4)
+    counters = dict(rows(misra_gries(df, "word", error=0.01)))
+    true = Counter(items)
+    for word, n_est in counters.items():
+        assert true[word] - 0.01 * len(items) <= n_est <= true[word]
+    for word, n in true.items():
+        if n > 0.01 * len(items):
+            assert word in counters
