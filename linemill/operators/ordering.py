@@ -89,6 +89,18 @@ def with_positions(
     return joined.select(*out_cols, position.cast("bigint").alias(name))
 
 
+def top_n_per_group(df: DataFrame, group: Sequence[str], order_by: Sequence[str | Column], n: int = 10,
+                    rank: str = "rank") -> DataFrame:
+    """The first ``n`` rows of every group in ``order_by`` order, with a 1-based ``rank``.
+
+    ``order_by`` should break ties, so ranks are unique. The ``row_number() <= n``
+    filter becomes a partial group limit in every map task, so each task ships
+    at most ``n`` rows per group into the shuffle, however large the group.
+    """
+    window = Window.partitionBy(*group).orderBy(*_cols(order_by))
+    return df.withColumn(rank, F.row_number().over(window).cast("int")).filter(F.col(rank) <= n)
+
+
 def fixed_bucket(key: Column, bounds: Sequence[int] = FIXED_BOUNDS) -> Column:
     """Number of (inclusive upper) bounds below the key; NULL keys go to 0."""
     b = F.lit(0)

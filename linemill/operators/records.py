@@ -174,6 +174,40 @@ def _contact_parts(lines: DataFrame, line_col: str, keep: Sequence[str]) -> Data
     return evaluate_once(lines, [*_keep(lines, keep), line_col], {"_parts": parts})
 
 
+def project_fields(
+    lines: DataFrame,
+    key_index: int,
+    template: str,
+    indexes: Sequence[int],
+    line_col: str = "line",
+    sep: str = ",",
+    min_fields: int | None = None,
+    on_error: str = "fail",
+    key_name: str = "key",
+    value_name: str = "value",
+) -> DataFrame:
+    """``(key, value)`` from delimited lines: field ``key_index`` and a formatted value.
+
+    ``template`` is a ``format_string`` pattern filled with the fields at
+    ``indexes`` (0-based, untrimmed), for example ``"Name:%s, Tel:%s"`` with
+    ``(1, 4)``. One final CR is dropped before splitting on every ``sep``;
+    lines with fewer than ``min_fields`` fields (default: enough for every
+    index) are malformed.
+    """
+    needed = min_fields if min_fields is not None else max([key_index, *indexes]) + 1
+    parts = F.split(drop_final_cr(F.coalesce(F.col(line_col), F.lit(""))), F.lit(_literal_pattern(sep)))
+    parsed = evaluate_once(lines, [line_col], {"_parts": parts})
+    checked = apply_on_error(parsed, F.size("_parts") < F.lit(needed), on_error, "delimited line", F.col(line_col))
+    fields = F.col("_parts")
+    value = F.format_string(template, *[F.get(fields, i) for i in indexes])
+    return checked.select(F.get(fields, key_index).alias(key_name), value.alias(value_name))
+
+
+def _literal_pattern(sep: str) -> str:
+    """A regular expression matching ``sep`` literally."""
+    return "".join("\\" + ch if not ch.isalnum() else ch for ch in sep)
+
+
 def project_contacts(
     lines: DataFrame,
     line_col: str = "line",

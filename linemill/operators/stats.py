@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linemill.operators.ordering import top_n_per_group
+
 METRICS = ("sum", "max", "min", "avg")
 
 
@@ -90,8 +92,7 @@ def first_per_key_length(records: DataFrame, n: int = 10, key_col: str = "key",
     The share table has at most 20 rows and is broadcast.
     """
     with_len = records.withColumn("key_len", key_length(F.col(key_col)))
-    order = Window.partitionBy("key_len").orderBy(F.col(key_col).asc(), F.col(value_col).asc())
-    ranked = with_len.withColumn("rank", F.row_number().over(order).cast("int")).filter(F.col("rank") <= n)
+    ranked = top_n_per_group(with_len, ["key_len"], [F.col(key_col).asc(), F.col(value_col).asc()], n)
     shares = key_length_distribution(records, key_col).select("key_len", "pct_label")
     joined = ranked.join(F.broadcast(shares), "key_len")
     return joined.select("key_len", "rank", key_col, value_col, "pct_label")

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.functions import base_name, tokens
+from linemill.operators.ordering import top_n_per_group
 
 
 def tokenize(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = (), with_pos: bool = False) -> DataFrame:
@@ -75,9 +76,8 @@ def top_words_per_source(lines: DataFrame, n: int = 10, line_col: str = "line",
     before the shuffle, so a large source ships at most ``n`` rows per task.
     """
     counts = word_count_by_source(lines, line_col, source_col)
-    order = Window.partitionBy(source_col).orderBy(F.col("n").desc(), F.col("word").asc())
-    ranked = counts.withColumn("rank", F.row_number().over(order).cast("int"))
-    return ranked.filter(F.col("rank") <= n).select(source_col, "rank", "word", "n")
+    ranked = top_n_per_group(counts, [source_col], [F.col("n").desc(), F.col("word").asc()], n)
+    return ranked.select(source_col, "rank", "word", "n")
 
 
 def token_summary(lines: DataFrame, line_col: str = "line", lg_k: int = 14) -> DataFrame:

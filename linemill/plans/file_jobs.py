@@ -15,7 +15,7 @@ from linemill.functions import body_lines
 from linemill.operators import files as compaction
 from linemill.operators.joins import broadcast_if_small, sized_broadcast_join
 from linemill.session import scratch_path, stage_table
-from linemill.sources.lines import read_table
+from linemill.sources.lines import read_small_files, read_table
 from linemill.sources.sinks import write_kv_text
 
 FILES_TABLE = "small_files"
@@ -98,6 +98,20 @@ def compact_unordered_job(files: DataFrame, out: str, num_files: int = 4, mode:
     return lines.select("dir", "line")
 
 
+def compact_files(spark: SparkSession, paths: str | list[str], out: str, num_files: int = 4, keep_order: bool = True,
+                  compression: str | None = None, mode: str = "error") -> DataFrame:
+    """Compact the files of one or more folders: ordered (name, then line order) or not."""
+    files = read_small_files(spark, paths)
+    if keep_order:
+        return merge_small_files_job(files, out, num_files, compression, mode)
+    return compact_unordered_job(files, out, num_files, mode)
+
+
+def compact_gzip(spark: SparkSession, paths: str | list[str], out: str, num_files: int = 4, mode: str = "error") -> DataFrame:
+    """Archive the files of one or more folders as gzip text, keeping file and line order."""
+    return compact_files(spark, paths, out, num_files, keep_order=True, compression="gzip", mode=mode)
+
+
 def read_compacted(spark: SparkSession, out: str) -> DataFrame:
     """``(dir, pos, line)`` from compacted output, numbering lines in path and line order.
 

@@ -69,3 +69,27 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str], with_path: bool
 def tag_source_file(lines: DataFrame, path_col: str = "file_path", line_col: str = "line") -> DataFrame:
     """``(source_file, line)`` for a table of lines that carries each line's file path."""
     return lines.select(base_name(F.col(path_col)).alias("source_file"), F.col(line_col).alias("line"))
+
+
+def read_small_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """``(dir, file_name, body)``: one row per non-empty file directly inside the given folders.
+
+    Each file is read whole by one task. Spark's file listing skips names
+    starting with '_' or '.', even when named explicitly, so such files are
+    not read from folders; a table of ``(dir, file_name, body)`` rows carries
+    them to the compaction jobs instead. Empty files give no row, which
+    changes nothing downstream because an empty file has no lines.
+    """
+    from linemill.sources.sequence import list_files
+
+    files = list_files(spark, [paths] if isinstance(paths, str) else list(paths))
+    schema = StructType([StructField("value", StringType(), True)])
+    if not files:
+        return spark.createDataFrame([], "dir string, file_name string, body string")
+    raw = spark.read.schema(schema).text(files, wholetext=True)
+    path = decoded_path()
+    name = base_name(path)
+    folder = F.expr("substring(p, 1, length(p) - length(n) - 1)")
+    return raw.select(path.alias("p"), name.alias("n"), F.col("value").alias("body")).select(
+        folder.alias("dir"), F.col("n").alias("file_name"), "body"
+    )

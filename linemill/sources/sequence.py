@@ -63,6 +63,19 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(found)
 
 
+def list_files(spark: SparkSession, folders: list[str]) -> list[str]:
+    """Every file directly inside the given folders (or the paths themselves if files)."""
+    jvm, conf = _hadoop(spark)
+    found: list[str] = []
+    for folder in folders:
+        root = jvm.org.apache.hadoop.fs.Path(folder)
+        fs = root.getFileSystem(conf)
+        for status in fs.listStatus(root):
+            if status.isFile():
+                found.append(status.getPath().toString())
+    return sorted(found)
+
+
 def sequence_file_types(spark: SparkSession, file_path: str) -> tuple[str, str]:
     """Key and value class names from one SequenceFile header."""
     jvm, conf = _hadoop(spark)

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from helpers import rows
 from linemill.operators import files
 from linemill.plans import file_jobs
+from linemill.sources import lines as line_sources
 
 FILES = [("d1", "a", "1\n2\n"), ("d1", "b", "3"), ("d1", "c", ""), ("d1", "d", "4\n"), ("d1", "_e", "0\r\n"),
          ("d2", ".z", "x\r\ny"), ("d2", "m", "\n\nq\r"), ("d/3", "only", "solo")]
@@ -86,3 +87,17 @@ def test_body_lines_match_python(spark, bodies):
         got.setdefault(r.file_name, []).append((r.line_no, r.line))
     for i, body in enumerate(bodies):
         assert [line for _, line in sorted(got.get(f"f{i}", []))] == python_lines(body), repr(body)
+
+
+def test_compact_files_from_folders(spark, tmp_path):
+    src = tmp_path / "spool"
+    src.mkdir()
+    for name, body in [("a", "1\n2\n"), ("b", "3"), ("c", ""), ("d", "4\n"), ("_e", "0\r\n"), (".f", "z")]:
+        (src / name).write_bytes(body.encode())
+    files = rows(line_sources.read_small_files(spark, str(src)), "file_name", "body")
+    assert files == [("a", "1\n2\n"), ("b", "3"), ("d", "4\n")]
+    out = tmp_path / "out"
+    file_jobs.compact_files(spark, str(src), str(out), num_files=1)
+    assert "".join(p.read_text() for p in _part_files(out)) == "1\n2\n3\n4\n"
+    file_jobs.compact_gzip(spark, str(src), str(tmp_path / "gz"), num_files=1)
+    assert b"".join(gzip.decompress(p.read_bytes()) for p in _part_files(tmp_path / "gz")) == b"1\n2\n3\n4\n"

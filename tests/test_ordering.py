@@ -81,3 +81,11 @@ def test_points_order(spark):
     assert got == [4, 3, 6, 5, 2, 1, 9, 10, 8, 7]
     negative_zero = [r.longitude for r in ordering.with_positions(df, keys).collect() if r.point_id == 6][0]
     assert math.copysign(1.0, negative_zero) == -1.0
+
+
+def test_top_n_per_group(spark):
+    df = spark.createDataFrame([("a", 3), ("a", 1), ("a", 2), ("b", 5)], "g string, x int")
+    got = rows(ordering.top_n_per_group(df, ["g"], [F.col("x").desc()], n=2), "g", "rank", "x")
+    assert got == [("a", 1, 3), ("a", 2, 2), ("b", 1, 5)]
+    plan = ordering.top_n_per_group(df, ["g"], [F.col("x").desc()], n=2)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan

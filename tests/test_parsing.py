@@ -120,3 +120,11 @@ def test_key_lookup_reaches_the_scan(spark, tmp_path):
     spark.createDataFrame(RECORDS, "key bigint, value string").write.parquet(path)
     plan = records.lookup_by_key(spark.read.parquet(path), "7")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(key), EqualTo(key,7)]" in plan
+
+
+def test_project_fields_generic(spark):
+    df = lines_df(spark, ["1,Ana,x,Lima,0101", "2#Bo", "3,Cy,z,Oslo,0303\r"])
+    got = rows(records.project_fields(df, 3, "Name:%s, Tel:%s", (1, 4), on_error="drop"))
+    assert got == [("Lima", "Name:Ana, Tel:0101"), ("Oslo", "Name:Cy, Tel:0303")]
+    hashed = rows(records.project_fields(lines_df(spark, ["a#b#c"]), 2, "%s-%s", (0, 1), sep="#"))
+    assert hashed == [("c", "a-b")]
