@@ -52,13 +52,23 @@ def letter_bucket(word_col: str = "word", buckets: int = 2):
     if not 1 <= buckets <= 26:
         raise ValueError("buckets must lie in 1..26")
     width, extra = divmod(26, buckets)
-    first = F.substring(F.upper(F.substring(F.col(word_col), 1, 1)), 1, 1)
-    index = F.ascii(first) - F.lit(65)
+    head = F.substring(F.col(word_col), 1, 1)
+    code = F.ascii(head)
+    # ASCII letters map directly, so the result never depends on the JVM locale
+    # (a Turkish locale upper-cases 'i' to a dotted capital); other characters
+    # use the full Unicode mapping ('ß' gives 'SS', 'ﬀ' gives 'FF').
+    upper_code = F.ascii(F.substring(F.upper(head), 1, 1))
+    index = (
+        F.when((code >= 97) & (code <= 122), code - F.lit(97))
+        .when((code >= 65) & (code <= 90), code - F.lit(65))
+        .when(code >= 128, upper_code - F.lit(65))
+        .otherwise(F.lit(-1))
+    )
     wide_span = extra * (width + 1)
     in_wide = F.floor(index / F.lit(width + 1))
     in_narrow = F.lit(extra) + F.floor((index - F.lit(wide_span)) / F.lit(width))
     bucket = F.when(index < F.lit(wide_span), in_wide).otherwise(in_narrow)
-    is_letter = (F.length(first) == 1) & (index >= 0) & (index < 26)
+    is_letter = (index >= 0) & (index < 26)
     return F.when(is_letter, bucket).otherwise(F.lit(0)).cast("int")
 
 

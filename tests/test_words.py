@@ -46,9 +46,10 @@ def test_word_count_by_source_adds_up(spark):
 
 
 def test_letter_buckets(spark):
-    df = spark.createDataFrame([("Map map night zoo, 42 ßeta éa Ömer",)], "line string")
+    df = spark.createDataFrame([("Map map night zoo, 42 ßeta éa Ömer ﬆar ſun ǰam ınk",)], "line string")
     got = {w: b for b, w, _ in rows(words.word_count_letter_shards(df))}
-    assert got == {"42": 0, "Map": 0, "map": 0, "night": 1, "zoo,": 1, "ßeta": 1, "éa": 0, "Ömer": 0}
+    assert got == {"42": 0, "Map": 0, "map": 0, "night": 1, "zoo,": 1, "ßeta": 1, "éa": 0, "Ömer": 0,
+                   "ﬆar": 1, "ſun": 1, "ǰam": 0, "ınk": 0}
 
 
 def test_letter_bucket_widths(spark):
