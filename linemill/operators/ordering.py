@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linemill.session import default_partitions, stage_table
+from linemill.session import partitions_for, stage_table
 
 # Groups whose per-partition offsets may be broadcast; beyond it, a shuffle join.
 OFFSET_BROADCAST_ROWS = 1_000_000
@@ -54,7 +54,7 @@ def with_positions(
     partition of each row (its shard) as a column.
     """
     spark = df.sparkSession
-    parts = partitions or default_partitions(spark)
+    parts = partitions or partitions_for(df)
     groups = list(group_cols)
     keys = _cols([*groups, *order_cols])
     ranged = df.repartitionByRange(parts, *keys)
@@ -117,7 +117,7 @@ def sort_fixed_ranges(df: DataFrame, key: str = "k", others: Sequence[str] = ("v
     so a bucket that holds a third of the data is still written by many tasks;
     the partitions of one bucket are consecutive and each is sorted.
     """
-    parts = partitions or default_partitions(df.sparkSession)
+    parts = partitions or partitions_for(df)
     with_bucket = df.withColumn("bucket", fixed_bucket(F.col(key), bounds))
     keys = ["bucket", key, *others]
     return with_bucket.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)

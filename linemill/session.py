@@ -55,6 +55,25 @@ def default_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+# Bytes per range partition aimed at when the input is large, and a ceiling on
+# the partition count (map tasks x partitions shuffle blocks must stay sane).
+RANGE_PARTITION_BYTES = 1 << 30
+MAX_RANGE_PARTITIONS = 100_000
+
+
+def partitions_for(df: DataFrame) -> int:
+    """Range partitions for sorting ``df``.
+
+    The configured shuffle partitions, raised when the optimizer's size
+    estimate of ``df`` would put more than ``RANGE_PARTITION_BYTES`` in each;
+    explicit range partitionings are not resized by adaptive execution, so the
+    count is chosen here.
+    """
+    estimate = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    wanted = -(-estimate // RANGE_PARTITION_BYTES)
+    return max(default_partitions(df.sparkSession), min(wanted, MAX_RANGE_PARTITIONS))
+
+
 def stage_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
