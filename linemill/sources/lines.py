@@ -54,8 +54,14 @@ def decoded_path(path_col=None):
     return F.url_decode(F.replace(raw, F.lit("+"), F.lit("%2B")))
 
 
-def read_lines(spark: SparkSession, paths: str | Sequence[str], with_path: bool = False) -> DataFrame:
-    """``(source_file, line)`` from text files or folders; ``file_path`` too if asked."""
+def read_lines(spark: SparkSession, paths: str | Sequence[str], with_path: bool = False,
+               with_order: bool = False) -> DataFrame:
+    """``(source_file, line)`` from text files or folders.
+
+    ``with_path`` adds ``file_path``; ``with_order`` adds ``line_order``, a
+    struct (file path, split start, row id) that increases with the line's
+    position in its file, for jobs where a later line replaces an earlier one.
+    """
     if isinstance(paths, str):
         paths = [paths]
     raw = spark.read.schema(LINE_SCHEMA).option("lineSep", "\n").text(list(paths))
@@ -63,6 +69,13 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str], with_path: bool
     cols = [base_name(path).alias("source_file"), F.col("value").alias("line")]
     if with_path:
         cols.insert(0, path.alias("file_path"))
+    if with_order:
+        order = F.struct(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("start"),
+            F.monotonically_increasing_id().alias("row"),
+        )
+        cols.append(order.alias("line_order"))
     return raw.select(*cols)
 
 
