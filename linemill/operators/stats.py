@@ -17,6 +17,21 @@ from linemill.operators.ordering import top_n_per_group
 
 METRICS = ("sum", "max", "min", "avg")
 
+LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
+
+
+def checked_sum(value: Column, spark) -> Column:
+    """Sum of a BIGINT column that raises instead of wrapping past 64 bits.
+
+    With ANSI arithmetic (the default) Spark's own sum raises; without it the
+    sum is taken exactly as DECIMAL(38, 0) and checked against the range.
+    """
+    if spark.conf.get("spark.sql.ansi.enabled", "true").lower() == "true":
+        return F.sum(value)
+    exact = F.sum(value.cast("decimal(38,0)"))
+    overflow = (exact > F.lit(LONG_MAX)) | (exact < F.lit(LONG_MIN))
+    return F.when(overflow, F.raise_error(F.lit("sum beyond signed 64 bits"))).otherwise(exact.cast("bigint"))
+
 
 def number_stats(values: DataFrame, value_col: str = "value", by: Sequence[str] = ()) -> DataFrame:
     """``max, min, avg, sum`` of the values, per ``by`` group or overall.
@@ -25,7 +40,8 @@ def number_stats(values: DataFrame, value_col: str = "value", by: Sequence[str]
     values gives no row; with no ``by`` columns an empty input gives no row.
     """
     v = F.col(value_col)
-    aggs = [F.max(v).alias("max"), F.min(v).alias("min"), F.sum(v).alias("sum"), F.count(v).alias("_count")]
+    total = checked_sum(v, values.sparkSession)
+    aggs = [F.max(v).alias("max"), F.min(v).alias("min"), total.alias("sum"), F.count(v).alias("_count")]
     grouped = values.groupBy(*by).agg(*aggs) if by else values.agg(*aggs)
     present = grouped.filter(F.col("_count") > 0)
     avg = F.expr("`sum` div `_count`").alias("avg")
@@ -44,7 +60,8 @@ def stats_report(stats: DataFrame, source_col: str | None = None, metrics: Seque
 def sum_and_count(values: DataFrame, value_col: str = "value", by: Sequence[str] = ()) -> DataFrame:
     """Mergeable summary rows ``(label, value)``: 'SUM' (0 when empty) and 'COUNT'."""
     v = F.col(value_col)
-    aggs = [F.coalesce(F.sum(v), F.lit(0)).cast("bigint").alias("SUM"), F.count(v).alias("COUNT")]
+    total = checked_sum(v, values.sparkSession)
+    aggs = [F.coalesce(total, F.lit(0)).cast("bigint").alias("SUM"), F.count(v).alias("COUNT")]
     wide = values.groupBy(*by).agg(*aggs) if by else values.agg(*aggs)
     return wide.unpivot(list(by), ["SUM", "COUNT"], "label", "value")
 

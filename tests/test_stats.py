@@ -76,3 +76,14 @@ def test_numbers_from_lines_feed_stats(spark):
                                   "file_path string, line_no bigint, line string")
     values = records.load_numbers(lines, on_error="fail").withColumn("source_file", base_name("file_path"))
     assert rows(stats.number_stats(values, by=["source_file"])) == [("file1", 3, -10, -3, -7), ("file2", 9, 5, 6, 20)]
+
+
+def test_sum_overflow_raises_without_ansi(spark):
+    df = values_df(spark, [("f", 9223372036854775807), ("f", 1)])
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(PySparkException):
+            stats.number_stats(df).collect()
+        assert rows(stats.number_stats(values_df(spark))) == [(9, -10, 2, 13)]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
