@@ -222,12 +222,8 @@ def project_contacts(
     Fields are 0-based and untrimmed; a comma inside a name shifts the later
     fields, as written; lines with fewer than ``min_fields`` fields are malformed.
     """
-    parsed = _contact_parts(lines, line_col, ())
-    malformed = F.size("_parts") < F.lit(min_fields)
-    checked = apply_on_error(parsed, malformed, on_error, "contact line", F.col(line_col))
-    parts = F.col("_parts")
-    value = F.concat(F.lit("Name:"), F.get(parts, name_index), F.lit(", Tel:"), F.get(parts, tel_index))
-    return checked.select(F.get(parts, key_index).alias("city"), value.alias("value"))
+    return project_fields(lines, key_index, "Name:%s, Tel:%s", (name_index, tel_index), line_col=line_col,
+                          min_fields=min_fields, on_error=on_error, key_name="city")
 
 
 def contact_line_rejects(lines: DataFrame, line_col: str = "line", min_fields: int = 5, keep: Sequence[str] = LINE_KEEP) -> DataFrame:
