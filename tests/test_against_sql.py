@@ -59,11 +59,20 @@ TABLES = ["doc_lines", "number_lines", "pair_lines", "tagged_records", "contact_
           "address_lines", "small_files", "geo_points"]
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, tables):
+    """The sf0.01 tables, and the small copy with NULLs and repeated rows and keys when present."""
+    path = os.path.join(os.path.dirname(tables), request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
+
+
 @pytest.fixture(scope="module")
-def duck(tables):
+def duck(folder):
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(tables, t)}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t)}.parquet')")
     return con
 
 
@@ -72,8 +81,8 @@ def _norm(row):
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_query_matches_sql(spark, tables, duck, query, sql):
-    df = query(spark, tables)
+def test_query_matches_sql(spark, folder, duck, query, sql):
+    df = query(spark, folder)
     expected = duck.sql(sql)
     assert [c.lower() for c in df.columns] == [c.lower() for c in expected.columns]
     got = Counter(_norm(r) for r in df.collect())

@@ -128,3 +128,15 @@ def test_project_fields_generic(spark):
     assert got == [("Lima", "Name:Ana, Tel:0101"), ("Oslo", "Name:Cy, Tel:0303")]
     hashed = rows(records.project_fields(lines_df(spark, ["a#b#c"]), 2, "%s-%s", (0, 1), sep="#"))
     assert hashed == [("c", "a-b")]
+
+
+@pytest.mark.parametrize("parse", [records.extract_trailing_key, records.project_contacts])
+def test_line_parsers_fail_by_default(spark, parse):
+    with pytest.raises(PySparkException):
+        parse(lines_df(spark, ["ok 1", ""])).collect()
+
+
+def test_address_parser_fails_by_default(spark):
+    dim = spark.createDataFrame([(1, "1 Beijing"), (2, "7")], "line_no bigint, line string")
+    with pytest.raises(PySparkException):
+        records.parse_addresses(dim).collect()
