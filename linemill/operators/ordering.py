@@ -146,6 +146,17 @@ def grouped_sorted_list(df: DataFrame, group: str = "v", value: str = "k", sep:
     return listed.select(group, F.array_join(expanded, sep).alias("items"))
 
 
+def grouped_sorted_rows(df: DataFrame, group: str = "v", value: str = "k", partitions: int | None = None) -> DataFrame:
+    """``(group, value)`` rows in (group, value) order, one row per pair.
+
+    The row-per-value form of ``grouped_sorted_list``: range-partitioned on
+    both columns, so a group with a third of all pairs is spread over many
+    partitions and no group is held in one row or one task.
+    """
+    parts = partitions or partitions_for(df)
+    return df.select(group, value).repartitionByRange(parts, group, value).sortWithinPartitions(group, value)
+
+
 def key_counts(df: DataFrame, key: str = "k") -> DataFrame:
     """``(key, n)``: rows per key, with map-side partial counts."""
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))

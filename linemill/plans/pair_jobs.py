@@ -127,6 +127,14 @@ def secondary_sort_job(pairs: DataFrame, out: str, mode: str = "error") -> DataF
     return lists
 
 
+def secondary_sort_rows_job(pairs: DataFrame, out: str, mode: str = "error") -> None:
+    """Write 'v<TAB>k' lines ordered by v, then k: the secondary sort one pair per line.
+
+    Part files read in name order give the order; any group size is fine.
+    """
+    write_kv_text(ordering.grouped_sorted_rows(pairs, "v", "k"), out, ["v", "k"], mode)
+
+
 def sort_packed_pairs(spark: SparkSession, packed: str, out: str, bounds: Sequence[int] = ordering.FIXED_BOUNDS,
                       mode: str = "error") -> DataFrame:
     """Sort packed (int, int) records into fixed-bound shards written as text.

@@ -73,3 +73,9 @@ def test_lookup_results_match_table_lookup(spark, tmp_path):
     sequence.write_sequence_file(records, str(tmp_path / "rec"))
     found = record_jobs.lookup_job(spark, str(tmp_path / "rec"), str(tmp_path / "o"), source="file1")
     assert rows(found) == rows(records)
+
+
+def test_secondary_sort_rows_job(spark, tmp_path):
+    pairs = spark.createDataFrame([(20001, 1), (9, 1), (20000, 0), (10, 1), (9, 1), (-5, 2)], "k bigint, v bigint")
+    pair_jobs.secondary_sort_rows_job(pairs, str(tmp_path / "rows"))
+    assert _text(tmp_path / "rows") == "0\t20000\n1\t9\n1\t9\n1\t10\n1\t20001\n2\t-5\n"

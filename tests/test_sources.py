@@ -129,3 +129,9 @@ def test_generated_pairs_are_reproducible(spark):
     assert rows(a) == rows(b)
     stats = a.agg(F.min("k"), F.max("k"), F.min("v"), F.max("v"), F.countDistinct("file_no")).first()
     assert stats[0] >= 1 and stats[1] <= 100000 and stats[2] >= 0 and stats[3] <= 99 and stats[4] == 3
+
+
+def test_read_lines_order_follows_the_file(spark, tmp_path):
+    (tmp_path / "dim").write_text("1 a\n2 b\n1 c\n")
+    got = line_sources.read_lines(spark, str(tmp_path / "dim"), with_order=True).collect()
+    assert [r.line for r in sorted(got, key=lambda r: r.line_order)] == ["1 a", "2 b", "1 c"]
