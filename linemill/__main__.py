@@ -51,6 +51,8 @@ def run(args: argparse.Namespace) -> None:
             pair_jobs.sort_fixed_ranges_job(pairs, args.out, mode=mode)
         elif job == "sort-sampled":
             pair_jobs.sort_sampled_ranges_job(pairs, args.out, args.shards, mode)
+        elif args.rows:
+            pair_jobs.secondary_sort_rows_job(pairs, args.out, mode)
         else:
             pair_jobs.secondary_sort_job(pairs, args.out, mode)
     elif job == "pack-pairs":
@@ -102,6 +104,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--total", type=int, default=None, help="fixed total for key-length shares")
     p.add_argument("--gzip", action="store_true")
     p.add_argument("--unordered", action="store_true")
+    p.add_argument("--rows", action="store_true", help="secondary-sort: one 'v<TAB>k' line per pair")
     p.add_argument("--files", type=int, default=100)
     p.add_argument("--rows-per-file", dest="rows_per_file", type=int, default=100000)
     p.add_argument("--seed", type=int, default=42)
