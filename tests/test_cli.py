@@ -27,3 +27,16 @@ def test_sort_and_pack_from_files(spark, tmp_path):
     main(["pack-pairs", str(tmp_path / "pairs"), str(tmp_path / "packed")])
     main(["sort-packed", str(tmp_path / "packed"), str(tmp_path / "sorted-packed")])
     assert _text(tmp_path / "sorted-packed") == "-5\t2\n9\t1\n20001\t1\n80001\t0\n"
+
+
+def test_compact_and_word_count_from_files(spark, tmp_path):
+    src = tmp_path / "spool"
+    src.mkdir()
+    (src / "a").write_text("1\n2\n")
+    (src / "b").write_text("3")
+    main(["compact", str(src), str(tmp_path / "c"), "--num-files", "1", "--gzip"])
+    assert [p.name.endswith(".gz") for p in (tmp_path / "c").rglob("part-*")] == [True]
+    (tmp_path / "t").write_text("b a b\n")
+    main(["word-count", str(tmp_path / "t"), str(tmp_path / "wc")])
+    main(["word-count", str(tmp_path / "t"), str(tmp_path / "wc"), "--overwrite"])
+    assert _text(tmp_path / "wc") == "a\t1\nb\t2\n"
