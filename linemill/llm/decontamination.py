@@ -46,7 +46,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_containment: float = M
     sketch = broadcast_if_small(items.select("item", F.explode(F.slice("grams", F.lit(1), F.col("kept"))).alias("gram")))
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), letter_words(F.col("text")).alias("words"))
     grams = texts.select("doc_id", gram_hashes(F.col("words"), SHINGLE).alias("grams"))
-    candidates = stage_table(grams.select("doc_id", F.explode("grams").alias("gram")).join(sketch, "gram").select("doc_id", "item").distinct(), "leak-candidates")
+    candidates = stage_table(grams.select("doc_id", F.explode_outer("grams").alias("gram")).join(sketch, "gram").select("doc_id", "item").distinct(), "leak-candidates")
     shared = F.size(F.array_intersect("grams", "item_grams"))
     exact = (
         grams.join(broadcast_if_small(candidates), "doc_id").join(items.withColumnRenamed("grams", "item_grams"), "item")

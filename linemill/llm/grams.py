@@ -19,7 +19,9 @@ def gram_hashes(words: Column, n: int) -> Column:
     """A 64-bit hash of each run of ``n`` words, in order; none if there are fewer words.
 
     ``words`` must be a column of the table, not an expression: it is read once
-    for every run.
+    for every run. Explode the result with ``explode_outer``: for ``explode``
+    Spark infers a filter on the array and moves it below the column, where the
+    text would be split anew for every run.
     """
     # Single words are looked up in place; slice() would convert the whole array for each run.
     runs = F.transform(F.sequence(F.lit(0), F.size(words) - n), lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(n))))

@@ -57,7 +57,7 @@ def find_licenses(docs: DataFrame, phrases=PHRASES, notices=NOTICES) -> DataFram
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("row"), letter_words(F.col("text")).alias("words"))
     # A last entry without hash stands for the document itself, so that those without any match stay.
-    grams = rows.select("doc_id", "row", "words", F.posexplode(F.concat(gram_hashes(F.col("words"), GRAM), F.array(F.lit(None).cast("long")))).alias("pos", "gram"))
+    grams = rows.select("doc_id", "row", "words", F.posexplode_outer(F.concat(gram_hashes(F.col("words"), GRAM), F.array(F.lit(None).cast("long")))).alias("pos", "gram"))
     hits = (
         grams.join(template_grams(docs.sparkSession, phrases, notices), "gram", "left")
         .where(F.col("gram").isNull() | (F.slice("words", F.col("pos") + 1, GRAM) == F.col("t_words")))
