@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.llm import bpe, decontamination, licenses, near_dedup, pii, quality, secrets, toxicity
+from linemill.llm import bpe, decontamination, licenses, near_dedup, passages, pii, quality, secrets, toxicity
 from linemill.llm.spans import count_kind, written
 
 
@@ -74,5 +74,5 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of each document without passages that occur earlier."""
-    raise NotImplementedError
+    """Word counts and a digest of what is left of each document without passages that occur earlier."""
+    return passages.remove_copies(table(spark, folder, "documents")).select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
