@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.llm import bpe, decontamination, licenses, near_dedup, passages, pii, quality, secrets, toxicity
+from linemill.llm import bpe, decontamination, language_model, licenses, near_dedup, passages, pii, quality, secrets, toxicity
 from linemill.llm.spans import count_kind, written
 
 
@@ -69,8 +69,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Log probability of each document under a bigram model of the documents that aren't held out."""
-    raise NotImplementedError
+    """Log probability of each document under a bigram model of the documents that aren't held out by a checksum of their id."""
+    docs = table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    scores = language_model.score(docs, language_model.train(docs.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
