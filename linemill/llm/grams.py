@@ -28,6 +28,11 @@ def gram_hashes(words: Column, n: int) -> Column:
     return F.when(F.size(words) >= n, runs).otherwise(F.array().cast("array<long>"))
 
 
-def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a table of fixed-width columns for broadcast if a count shows at most ``rows`` rows; else Spark shuffles."""
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+def few_rows(df: DataFrame, rows: int = BROADCAST_ROWS) -> bool:
+    """Whether a count shows at most ``rows`` rows."""
+    return df.count() <= rows
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Mark a table of fixed-width columns for broadcast if it has few rows; else Spark shuffles."""
+    return F.broadcast(df) if few_rows(df) else df

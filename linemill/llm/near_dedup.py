@@ -31,6 +31,7 @@ MIN_SIMILARITY = 0.75
 TREES = 20  # two documents just similar enough miss each other in all trees, down to level 4, once in 2000 times
 LEVELS = 4  # hash functions of each tree; deeper levels borrow those of the next trees
 SMALL_NODE = 16
+FIRST_TREES = (3, TREES)  # how many trees' nodes are compared with their first document, one round after the other
 STEPS = (1, 2, 4)  # levels at which nodes are formed at first
 DEEPER_STEPS = (6, 8, 10, 12)  # and for large nodes whose documents aren't all linked
 # Of the minwise shingles, the share that two documents must agree on to be compared in full: five standard deviations below 0.75.
@@ -135,9 +136,17 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
     members = narrow.join(shared, "node").select("id", "tree").join(sets.select("id", "minwise"), "id").withColumn("node", F.col("tree").cast("long"))
     nodes = stage_table(split_nodes(members, 0, STEPS), "final-nodes")
 
-    first = nodes.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
-    links = stage_table(confirm(first, sets, docs, min_similarity), "first-links")
-    parts = stage_table(connected_components(links), "parts")
+    # Most links show in the first trees; the others then only compare what those have left apart.
+    links = tried = parts = None
+    for trees in FIRST_TREES:
+        pairs = nodes.where((F.col("tree") < trees) & (F.col("id") != F.col("first"))).select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+        if parts is not None:
+            p, q = parts.toDF("a", "p"), parts.toDF("b", "q")
+            pairs = pairs.join(tried, ["a", "b"], "left_anti").join(p, "a", "left").join(q, "b", "left").where("coalesce(p, a) != coalesce(q, b)").select("a", "b")
+        pairs = stage_table(pairs, "pairs")
+        found = stage_table(confirm(pairs, sets, docs, min_similarity), "links-found")
+        tried, links = (pairs, found) if links is None else (tried.unionByName(pairs), links.unionByName(found))
+        parts = stage_table(connected_components(links), "parts")
 
     def apart(nodes: DataFrame) -> DataFrame:
         """Nodes with the part of each member, where members lie in more than one."""
@@ -152,7 +161,7 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
         deeper = split_nodes(large.join(sets.select("id", "minwise"), "id"), STEPS[-1], DEEPER_STEPS)
         small = small.unionByName(apart(deeper).select("id", "node", "part"))
     left, right = small.toDF("a", "node", "p"), small.toDF("b", "node", "q")
-    others = left.join(right, "node").where("a < b and p != q").select("a", "b").distinct().join(first, ["a", "b"], "left_anti")
+    others = left.join(right, "node").where("a < b and p != q").select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
     links = links.unionByName(confirm(others, sets, docs, min_similarity))
 
     found = connected_components(links).withColumnRenamed("node", "id")

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemill.llm.grams import broadcast_if_small
+from linemill.llm.grams import few_rows
 from linemill.llm.words import hash_words, mix, ngrams, slices, split_words
 from linemill.session import stage_table
 
@@ -104,8 +104,10 @@ def earlier_copies(docs: DataFrame) -> DataFrame:
     placed = stage_table(found.drop("anchor").join(useful, "phrase").select(
         "doc_id", "start", "n", "source", (F.col("again") | (F.col("doc_id") != F.col("source"))).alias("copied"), "edge").where("copied or edge"), "placed-phrases")
 
-    edges = placed.where("not copied").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("edges"))
-    windows = stage_table(boundary_windows(texts.join(broadcast_if_small(edges), "doc_id")), "boundary-windows")
+    single = placed.where("not copied").select("doc_id", "start", "n")
+    edges = single.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("edges"))
+    edges = F.broadcast(edges) if few_rows(single) else edges
+    windows = stage_table(boundary_windows(texts.join(edges, "doc_id")), "boundary-windows")
     sources = windows.groupBy("window").agg(F.min("doc_id").alias("source"), F.count("start").alias("places")).where("places > 1")
     single = windows.join(sources, "window").where("again or doc_id != source").select("doc_id", "start", F.lit(1).alias("n"), "source")
     return placed.where("copied").select("doc_id", "start", "n", "source").unionByName(single).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "source")).alias("copies"))
