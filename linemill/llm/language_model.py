@@ -33,7 +33,7 @@ from linemill.session import default_partitions, stage_table
 
 MU = 200.0  # weight of the unigram distribution, in counts
 END = np.uint64(1)  # the token that ends each text; also stands before its first word
-BLOCK_TOKENS = 2_000_000  # tokens packed together, which bounds a task's memory
+BLOCK_TOKENS = 1_000_000  # tokens packed together, which bounds a task's memory
 LOWEST, STEP = -20.0, 32 / 65535  # the 16-bit scale of log10 values
 
 PACKED = "shard int, copy int, kind int, block long, a binary, b binary, c binary, d binary, e binary"
@@ -154,10 +154,10 @@ def train(docs: DataFrame, shards: int | None = None) -> DataFrame:
 
     ``copy`` holds the number of shards and ``block`` the shard's tokens.
 
-    By default there is a shard for every four shuffle partitions, at least
+    By default there is a shard for every two shuffle partitions, at least
     eight; a shard must fit a task's memory.
     """
-    n = shards or max(8, default_partitions(docs.sparkSession) // 4)
+    n = shards or max(8, default_partitions(docs.sparkSession) // 2)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, token, before in blocks(batches):
