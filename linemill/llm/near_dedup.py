@@ -104,7 +104,7 @@ def confirm(pairs: DataFrame, sets: DataFrame, docs: DataFrame, min_similarity:
     likely = stage_table(
         pairs.join(sketch.toDF("a", "x"), "a").join(sketch.toDF("b", "y"), "b")
         .where(agree >= MIN_AGREEMENT * TREES * LEVELS).select("a", "b"), "likely-pairs")
-    needed = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    needed = likely.select(F.col("a").alias("doc_id")).distinct().unionByName(likely.select(F.col("b").alias("doc_id")).distinct()).distinct()
     texts = stage_table(docs.select(F.col("doc_id").cast("long"), "text").join(broadcast_if_small(needed), "doc_id").dropDuplicates(["doc_id"]), "pair-texts")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
