@@ -17,26 +17,22 @@ from linemill.functions.text import col_of
 SIGNED_DIGITS = "^[+-]?[0-9]+\\z"
 
 
-def parse_integer(c: str | Column, type_name: str = "bigint", stripped: bool = False) -> Column:
+def parse_integer(c: str | Column, type_name: str = "bigint") -> Column:
     """The parsed value, or NULL when the text is not a valid integer.
 
-    ``try_cast`` rejects decimals, exponents, inner spaces, non-ASCII digits and
-    overflow, but it ignores characters at or below U+0020 at both ends. When
-    the caller has already stripped those (``stripped=True``) the cast alone
-    decides; otherwise the text must also match the pattern.
+    The pattern decides what is an integer and ``try_cast`` whether it fits;
+    the cast alone would also accept control characters at both ends.
     """
     text = col_of(c)
-    if stripped:
-        return text.try_cast(type_name)
     return F.when(text.rlike(SIGNED_DIGITS), text.try_cast(type_name))
 
 
-def parse_long(c: str | Column, stripped: bool = False) -> Column:
-    return parse_integer(c, "bigint", stripped)
+def parse_long(c: str | Column) -> Column:
+    return parse_integer(c, "bigint")
 
 
-def parse_int(c: str | Column, stripped: bool = False) -> Column:
-    return parse_integer(c, "int", stripped)
+def parse_int(c: str | Column) -> Column:
+    return parse_integer(c, "int")
 
 
 def canonical_long_literal(text: str) -> int | None:

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linemill.session import partitions_for, stage_table
+from linemill.session import by_range, stage_table
 
 # Groups whose per-partition offsets may be broadcast; beyond it, a shuffle join.
 OFFSET_BROADCAST_ROWS = 1_000_000
@@ -41,25 +41,21 @@ def with_positions(
     """Add the exact 1-based position of every row in ascending order.
 
     Positions restart at 1 in every group of ``group_cols``; equal rows are
-    interchangeable. The data is range-partitioned on (groups, order) into an
-    explicit number of partitions, sorted inside each partition, tagged with
+    interchangeable. The data is range-partitioned on (groups, order) into
+    partitions, sorted inside each partition, tagged with
     its partition id and row index, and written once to the shared checkpoint
     folder. Per (partition, group) counts of that copy give each block's
     offset. The result is not in physical order; sort by the position when
     writing ordered output.
-    The offsets table has at most partitions + groups rows; it is broadcast
-    when that bound is small and joined by shuffle otherwise. With
-    ``distinct=True`` duplicates are removed inside the range partitions,
-    which needs no second shuffle. ``partition_name`` keeps the range
+    The offsets table has at most partitions + groups rows. With
+    ``distinct=True`` duplicates are removed first, so that each map task
+    shuffles a repeated row once. ``partition_name`` keeps the range
     partition of each row (its shard) as a column.
     """
     spark = df.sparkSession
-    parts = partitions or partitions_for(df)
     groups = list(group_cols)
     keys = _cols([*groups, *order_cols])
-    ranged = df.repartitionByRange(parts, *keys)
-    if distinct:
-        ranged = ranged.dropDuplicates()
+    ranged = by_range(df.dropDuplicates() if distinct else df, keys, partitions)
     tagged = ranged.sortWithinPartitions(*keys).select(
         "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_row")
     )
@@ -74,14 +70,8 @@ def with_positions(
         "_first",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
     )
-    if groups:
-        bound = group_count if group_count is not None else df.select(*groups).distinct().count()
-        small = parts + bound <= OFFSET_BROADCAST_ROWS
-    else:
-        small = True
-    side = F.broadcast(blocks) if small else blocks
     cond = [F.col("_part") == F.col("_block_part")] + [F.col(g).eqNullSafe(F.col(f"_block_{g}")) for g in groups]
-    joined = tagged.join(side, cond, "inner")
+    joined = tagged.join(blocks, cond, "inner")
     position = F.col("_before") + (F.col("_row") - F.col("_first")) + F.lit(1)
     out_cols = [F.col(c) for c in df.columns]
     if partition_name:
@@ -117,10 +107,9 @@ def sort_fixed_ranges(df: DataFrame, key: str = "k", others: Sequence[str] = ("v
     so a bucket that holds a third of the data is still written by many tasks;
     the partitions of one bucket are consecutive and each is sorted.
     """
-    parts = partitions or partitions_for(df)
     with_bucket = df.withColumn("bucket", fixed_bucket(F.col(key), bounds))
     keys = ["bucket", key, *others]
-    return with_bucket.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+    return by_range(with_bucket, keys, partitions).sortWithinPartitions(*keys)
 
 
 def sort_sampled_ranges(df: DataFrame, keys: Sequence[str] = ("k", "v"), num_shards: int = 5) -> DataFrame:
@@ -153,8 +142,7 @@ def grouped_sorted_rows(df: DataFrame, group: str = "v", value: str = "k", parti
     both columns, so a group with a third of all pairs is spread over many
     partitions and no group is held in one row or one task.
     """
-    parts = partitions or partitions_for(df)
-    return df.select(group, value).repartitionByRange(parts, group, value).sortWithinPartitions(group, value)
+    return by_range(df.select(group, value), [group, value], partitions).sortWithinPartitions(group, value)
 
 
 def key_counts(df: DataFrame, key: str = "k") -> DataFrame:

@@ -48,7 +48,7 @@ def load_numbers(lines: DataFrame, line_col: str = "line", on_error: str = "fail
     stripped = strip_controls(F.col(line_col))
     fields = evaluate_once(lines, [*kept, line_col], {"_text": stripped})
     present = fields.filter(F.col("_text") != F.lit(""))
-    parsed = present.select(*kept, line_col, parse_long(F.col("_text"), stripped=True).alias("value"))
+    parsed = present.select(*kept, line_col, parse_long(F.col("_text")).alias("value"))
     checked = apply_on_error(parsed, F.col("value").isNull(), on_error, "number line", F.col(line_col))
     return checked.select(*kept, "value")
 
@@ -57,7 +57,7 @@ def number_line_rejects(lines: DataFrame, line_col: str = "line", keep: Sequence
     """Non-blank lines that are not a valid signed 64-bit integer, as stored."""
     kept = _keep(lines, keep)
     fields = evaluate_once(lines, [*kept, line_col], {"_text": strip_controls(F.col(line_col))})
-    bad = (F.col("_text") != F.lit("")) & parse_long(F.col("_text"), stripped=True).isNull()
+    bad = (F.col("_text") != F.lit("")) & parse_long(F.col("_text")).isNull()
     return fields.filter(bad).select(*kept, line_col)
 
 
@@ -68,7 +68,7 @@ def _pair_fields(line: Column, type_name: str) -> dict[str, Column]:
     parts = F.split(F.coalesce(line, F.lit("")), F.lit(","), 3)
     fields = {}
     for name, index in (("k", 0), ("v", 1)):
-        value = parse_long(strip_controls(F.get(parts, index)), stripped=True)
+        value = parse_long(strip_controls(F.get(parts, index)))
         fields[name] = value.try_cast("int") if type_name == "int" else value
     return fields
 

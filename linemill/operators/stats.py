@@ -20,15 +20,13 @@ METRICS = ("sum", "max", "min", "avg")
 LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
 
 
-def checked_sum(value: Column, spark) -> Column:
-    """Sum of a BIGINT column that raises instead of wrapping past 64 bits.
+def checked_sum(value: Column) -> Column:
+    """Sum of a BIGINT column that raises if the total lies beyond 64 bits.
 
-    With ANSI arithmetic (the default) Spark's own sum raises; without it the
-    sum is taken exactly as DECIMAL(38, 0) and checked against the range.
+    The sum is exact, so neither the order of the rows nor a partial sum beyond
+    the range matters.
     """
-    if spark.conf.get("spark.sql.ansi.enabled", "true").lower() == "true":
-        return F.sum(value)
-    exact = F.sum(value.cast("decimal(38,0)"))
+    exact = F.sum(value.cast("decimal(20,0)"))
     overflow = (exact > F.lit(LONG_MAX)) | (exact < F.lit(LONG_MIN))
     return F.when(overflow, F.raise_error(F.lit("sum beyond signed 64 bits"))).otherwise(exact.cast("bigint"))
 
@@ -40,7 +38,7 @@ def number_stats(values: DataFrame, value_col: str = "value", by: Sequence[str]
     values gives no row; with no ``by`` columns an empty input gives no row.
     """
     v = F.col(value_col)
-    total = checked_sum(v, values.sparkSession)
+    total = checked_sum(v)
     aggs = [F.max(v).alias("max"), F.min(v).alias("min"), total.alias("sum"), F.count(v).alias("_count")]
     grouped = values.groupBy(*by).agg(*aggs) if by else values.agg(*aggs)
     present = grouped.filter(F.col("_count") > 0)
@@ -60,7 +58,7 @@ def stats_report(stats: DataFrame, source_col: str | None = None, metrics: Seque
 def sum_and_count(values: DataFrame, value_col: str = "value", by: Sequence[str] = ()) -> DataFrame:
     """Mergeable summary rows ``(label, value)``: 'SUM' (0 when empty) and 'COUNT'."""
     v = F.col(value_col)
-    total = checked_sum(v, values.sparkSession)
+    total = checked_sum(v)
     aggs = [F.coalesce(total, F.lit(0)).cast("bigint").alias("SUM"), F.count(v).alias("COUNT")]
     wide = values.groupBy(*by).agg(*aggs) if by else values.agg(*aggs)
     return wide.unpivot(list(by), ["SUM", "COUNT"], "label", "value")
@@ -74,7 +72,7 @@ def mean_from_summaries(*summaries: DataFrame, label_col: str = "label", value_c
     rows = summaries[0].select(label_col, value_col)
     for other in summaries[1:]:
         rows = rows.unionByName(other.select(label_col, value_col))
-    label, value = F.col(label_col), F.col(value_col)
+    label, value = F.col(label_col), F.col(value_col).cast("decimal(38,0)")
     total = F.sum(F.when(label == "SUM", value))
     count = F.sum(F.when(label == "COUNT", value))
     return rows.agg(F.try_divide(total.cast("double"), F.nullif(count, F.lit(0)).cast("double")).alias("avg"))

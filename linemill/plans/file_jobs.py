@@ -121,7 +121,7 @@ def read_compacted(spark: SparkSession, out: str) -> DataFrame:
     """
     raw = spark.read.schema(OUTPUT_SCHEMA).option("lineSep", "\n").text(out)
     tagged = raw.select(
-        "dir",
+        F.coalesce("dir", F.lit("")).alias("dir"),  # an empty name is stored as a null partition value
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),

@@ -69,11 +69,11 @@ def chained_mean(spark: SparkSession, folder: str, on_error: str = "drop") -> Da
 
 
 def read_summaries(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """``(label, value)`` rows from 'LABEL<TAB>value' summary files."""
+    """``(label, value)`` rows from 'LABEL<TAB>value' summary files; a value that is no integer fails the job."""
     raw = spark.read.text(list(paths))
     return raw.select(
         F.substring_index("value", "\t", 1).alias("label"),
-        F.substring_index("value", "\t", -1).try_cast("bigint").alias("value"),
+        F.substring_index("value", "\t", -1).cast("decimal(38,0)").alias("value"),
     )
 
 
@@ -90,7 +90,7 @@ def chained_mean_job(spark: SparkSession, lines: DataFrame, base: str, line_col:
     sum_path, count_path, avg_path = f"{base}/sum", f"{base}/count", f"{base}/avg"
 
     def sum_job():
-        total = values.agg(F.coalesce(F.sum("value"), F.lit(0)).alias("value"))
+        total = values.agg(F.coalesce(F.sum(F.col("value").cast("decimal(20,0)")), F.lit(0)).alias("value"))
         write_single_text_file(total, sum_path, [F.lit("SUM"), "value"], mode)
 
     def count_job():

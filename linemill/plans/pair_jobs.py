@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.operators import ordering, records
-from linemill.session import partitions_for, scratch_path, stage_table
+from linemill.session import scratch_path, stage_table
 from linemill.sources.lines import read_table
 from linemill.sources.sequence import read_sequence_file, write_sequence_file
 from linemill.sources.sinks import write_kv_text
@@ -122,7 +122,7 @@ def sort_sampled_ranges_job(pairs: DataFrame, out: str, num_shards: int = 5, mod
 def secondary_sort_job(pairs: DataFrame, out: str, mode: str = "error") -> DataFrame:
     """Write 'v<TAB>items' lines in ascending v."""
     lists = ordering.grouped_sorted_list(pairs, "v", "k")
-    ordered = lists.repartitionByRange(partitions_for(lists), "v").sortWithinPartitions("v")
+    ordered = lists.repartitionByRange("v").sortWithinPartitions("v")
     write_kv_text(ordered, out, ["v", "items"], mode)
     return lists
 

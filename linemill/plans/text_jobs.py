@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.operators import words
-from linemill.session import partitions_for
 from linemill.sources.lines import read_lines, read_table, tag_source_file
 from linemill.sources.sinks import write_kv_text
 
@@ -73,7 +72,7 @@ def approx_top_words(spark: SparkSession, folder: str, support: float = 0.005) -
 def word_count_job(spark: SparkSession, inputs: str | Sequence[str], out: str, mode: str = "error") -> DataFrame:
     """Count tokens of text files or folders; write 'word<TAB>n' lines sorted by word."""
     counts = words.word_count(read_lines(spark, inputs))
-    ordered = counts.repartitionByRange(partitions_for(counts), "word").sortWithinPartitions("word")
+    ordered = counts.repartitionByRange("word").sortWithinPartitions("word")
     write_kv_text(ordered, out, ["word", "n"], mode)
     return counts
 
@@ -89,7 +88,7 @@ def word_count_letter_shards_job(spark: SparkSession, inputs: str | Sequence[str
                                  mode: str = "error") -> DataFrame:
     """One output folder per bucket ('bucket=<b>'), each with 'word<TAB>n' lines sorted by word."""
     counts = words.word_count_letter_shards(read_lines(spark, inputs), buckets=buckets)
-    ordered = counts.repartitionByRange(partitions_for(counts), "bucket", "word").sortWithinPartitions("bucket", "word")
+    ordered = counts.repartitionByRange("bucket", "word").sortWithinPartitions("bucket", "word")
     write_kv_text(ordered, out, ["word", "n"], mode, partition_by=["bucket"])
     return counts
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,23 +56,14 @@ def default_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-# Bytes per range partition aimed at when the input is large, and a ceiling on
-# the partition count (map tasks x partitions shuffle blocks must stay sane).
-RANGE_PARTITION_BYTES = 1 << 30
-MAX_RANGE_PARTITIONS = 100_000
+def by_range(df: DataFrame, keys: Sequence, partitions: int | None = None) -> DataFrame:
+    """``df`` range-partitioned on ``keys``.
 
-
-def partitions_for(df: DataFrame) -> int:
-    """Range partitions for sorting ``df``.
-
-    The configured shuffle partitions, raised when the optimizer's size
-    estimate of ``df`` would put more than ``RANGE_PARTITION_BYTES`` in each;
-    explicit range partitionings are not resized by adaptive execution, so the
-    count is chosen here.
+    Without a number Spark starts from the shuffle partitions (or
+    ``spark.sql.adaptive.coalescePartitions.initialPartitionNum``) and merges
+    neighbouring ones that are small.
     """
-    estimate = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    wanted = -(-estimate // RANGE_PARTITION_BYTES)
-    return max(default_partitions(df.sparkSession), min(wanted, MAX_RANGE_PARTITIONS))
+    return df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
 
 
 def stage_table(df: DataFrame, name: str) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linemill.session import partitions_for
+from linemill.session import by_range
 from linemill.sources.sequence import write_sequence_file
 
 
@@ -53,9 +53,8 @@ def write_by_column(df: DataFrame, path: str, col: str, cols: Sequence[str], mod
     tasks x values, and a value holding a third of the rows is still split
     over many tasks.
     """
-    parts = partitions or partitions_for(df)
     copied = df.withColumn(folder_col, F.col(col))
-    ranged = copied.repartitionByRange(parts, folder_col, *cols)
+    ranged = by_range(copied, [folder_col, *cols], partitions)
     write_kv_text(ranged, path, cols, mode, partition_by=[folder_col])
 
 

@@ -42,10 +42,10 @@ def test_load_numbers_fail_mode_passes_clean_input(spark):
 
 
 @settings(max_examples=40, deadline=None)
-@given(st.lists(st.text(alphabet="0123456789+- \t\r.x\xa0", max_size=8), min_size=1, max_size=12))
+@given(st.lists(st.text(alphabet="0123456789+- \t\r.x\xa0\x7f", max_size=8), min_size=1, max_size=12))
 def test_integer_rule_matches_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "s string")
-    got = [r[0] for r in df.select(parse_long(strip_controls("s"), stripped=True)).collect()]
+    got = [r[0] for r in df.select(parse_long(strip_controls("s"))).collect()]
     for text, value in zip(texts, got):
         core = text.strip("".join(chr(c) for c in range(0x21)))
         body = core[1:] if core[:1] in "+-" else core
