@@ -26,18 +26,14 @@ def file_lines(files: DataFrame, dir_col: str = "dir", name_col: str = "file_nam
     return exploded.select(dir_col, name_col, (F.col("_i") + 1).cast("bigint").alias("line_no"), "line")
 
 
-def ordered_dir_lines(files: DataFrame, dir_col: str = "dir", name_col: str = "file_name", body_col: str = "body",
-                      dir_count: int | None = None) -> DataFrame:
+def ordered_dir_lines(files: DataFrame, dir_col: str = "dir", name_col: str = "file_name", body_col: str = "body") -> DataFrame:
     """``(dir, pos, line, file_name, line_no)``: lines numbered per directory.
 
     ``pos`` is the 1-based position in the concatenation of the directory's
-    files taken in file-name order. ``dir_count`` bounds the number of
-    directories when the caller already knows it.
+    files taken in file-name order.
     """
     lines = file_lines(files, dir_col, name_col, body_col)
-    if dir_count is None:
-        dir_count = files.select(dir_col).distinct().count()
-    return with_positions(lines, [name_col, "line_no"], group_cols=[dir_col], group_count=dir_count)
+    return with_positions(lines, [name_col, "line_no"], group_cols=[dir_col])
 
 
 def chunk_of(pos_col: str, count_col: str, num_files: int):

@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 
 from linemill.session import by_range, stage_table
 
-# Groups whose per-partition offsets may be broadcast; beyond it, a shuffle join.
-OFFSET_BROADCAST_ROWS = 1_000_000
-
 FIXED_BOUNDS = (20000, 40000, 60000, 80000)
 
 
@@ -35,7 +32,6 @@ def with_positions(
     name: str = "pos",
     partitions: int | None = None,
     distinct: bool = False,
-    group_count: int | None = None,
     partition_name: str | None = None,
 ) -> DataFrame:
     """Add the exact 1-based position of every row in ascending order.
