@@ -36,8 +36,7 @@ def drop_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with their token ids and the text that these decode to."""
-    vocabulary = bpe.read_vocabulary()
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    return bpe.encode(docs, bpe.read_vocabulary(), decoded=True)
 
 
 STAGES = [

@@ -29,8 +29,11 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 # Letters and digits of these ranges are classed alike by every version of Unicode in use: Latin, Greek, Cyrillic,
 # general punctuation, kana, common CJK and Hangul. Texts with others are split by the tokenizer itself, which is slower.
 USUAL = r"[\u0000-\u052F\u1E00-\u206F\u3000-\u312F\u4E00-\u9FA5\uAC00-\uD7A3]*+"
-# Distinct words a task keeps before it starts a new table; bounds its memory, not its result.
-TABLE_WORDS = 400_000
+# These bound a worker's memory, not its result: distinct words kept before a new table starts, words encoded in one
+# call, and bytes of text split at a time.
+TABLE_WORDS = 200_000
+CALL_WORDS = 8_192
+SPLIT_BYTES = 1 << 20
 
 
 def byte_letters() -> dict[str, int]:
@@ -40,6 +43,19 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+@functools.lru_cache(maxsize=1)
+def pieces(vocabulary: str) -> dict[int, bytes]:
+    """The bytes that each id stands for."""
+    spec, letters = json.loads(vocabulary), byte_letters()
+    plain = {i: bytes(letters[c] for c in piece) for piece, i in spec["model"]["vocab"].items()}
+    return plain | {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+
+
+def decode_ids(ids: list[int], table: dict[int, bytes]) -> str:
+    """The text of the ids; bytes that are not UTF-8 become U+FFFD."""
+    return b"".join(map(table.__getitem__, ids)).decode("utf-8", errors="replace")
+
+
 class WordCoder:
     """Encodes texts word by word with a byte-level BPE vocabulary in the tokenizers library's JSON format."""
 
@@ -49,11 +65,7 @@ class WordCoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        spec = json.loads(vocabulary)
-        letters = byte_letters()
-        self.pieces = {i: bytes(letters[c] for c in piece) for piece, i in spec["model"]["vocab"].items()}
-        special = sorted((t["content"] for t in spec["added_tokens"]), key=len, reverse=True)
-        self.pieces |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+        special = sorted((t["content"] for t in json.loads(vocabulary)["added_tokens"]), key=len, reverse=True)
         self.special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
         self.words = regex.compile(SPLIT)
         self.usual = regex.compile(USUAL)
@@ -79,14 +91,12 @@ class WordCoder:
         if len(self.table) + len(new) > TABLE_WORDS:
             self.table.clear()
             new = list(set().union(*split))
-        for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.table[word] = np.array(coded.ids, "<u4").tobytes()
+        for start in range(0, len(new), CALL_WORDS):
+            part = new[start:start + CALL_WORDS]
+            for word, coded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self.table[word] = np.array(coded.ids, "<u4").tobytes()
         return [np.frombuffer(b"".join(map(self.table.__getitem__, words)), "<u4") for words in split]
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of the ids; bytes that are not UTF-8 become U+FFFD."""
-        return b"".join(map(self.pieces.__getitem__, ids.tolist())).decode("utf-8", errors="replace")
-
 
 @functools.lru_cache(maxsize=1)
 def shared_coder(vocabulary: str) -> WordCoder:
@@ -100,23 +110,27 @@ def read_vocabulary(path: str | None = None) -> str:
         return file.read()
 
 
-def encode(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
+def encode(docs: DataFrame, vocabulary: str, text: str = "text", decoded: bool = False) -> DataFrame:
     """``docs`` with ``token_ids array<int>``; a null text gives an empty array.
 
-    ``vocabulary`` is the content of the JSON file. A column of ``docs`` that
-    is already named ``token_ids`` is replaced.
+    ``vocabulary`` is the content of the JSON file. With ``decoded`` the text
+    that the ids stand for is added in the same pass, as by ``decode``.
+    Columns of ``docs`` that already have one of these names are replaced.
     """
-    docs = docs.drop("token_ids")
-    schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in docs.schema)}, token_ids array<int>"
+    added = {"token_ids": "array<int>"} | ({"decoded": "string"} if decoded else {})
+    docs = docs.drop(*added)
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema), *map(" ".join, added.items())])
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = shared_coder(shared.value)
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, SPLIT_BYTES):
             ids = coder.encode([t or "" for t in batch.column(text).to_pylist()])
             ends = np.cumsum([0, *map(len, ids)])
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids).astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "token_ids"])
+            columns = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids).astype(np.int32)))]
+            if decoded:
+                columns.append(pa.array([decode_ids(i.tolist(), pieces(shared.value)) for i in ids], pa.string()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *added])
 
     return docs.mapInArrow(run, schema)
 
@@ -128,9 +142,9 @@ def decode(docs: DataFrame, vocabulary: str, ids: str = "token_ids") -> DataFram
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = shared_coder(shared.value)
+        table = pieces(shared.value)
         for batch in batches:
-            texts = [coder.decode(np.array(row or [], np.int64)) for row in batch.column(ids).to_pylist()]
+            texts = [decode_ids(row or [], table) for row in batch.column(ids).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 
     return docs.mapInArrow(run, schema)
@@ -142,13 +156,13 @@ def round_trip_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = shared_coder(shared.value)
-        for batch in slices(batches):
+        for batch in slices(batches, size=SPLIT_BYTES):
             ids = coder.encode([t or "" for t in batch.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"),
                 pa.array([len(i) for i in ids], pa.int64()),
                 pa.array([hashlib.sha256(i.tobytes()).hexdigest() for i in ids]),
-                pa.array([hashlib.sha256(coder.decode(i).encode()).hexdigest() for i in ids]),
+                pa.array([hashlib.sha256(decode_ids(i.tolist(), pieces(shared.value)).encode()).hexdigest() for i in ids]),
             ], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
