@@ -8,8 +8,12 @@ the line, as stored.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -61,25 +65,45 @@ def tag_source_file(lines: DataFrame, path_col: str = "file_path", line_col: str
     return lines.select(base_name(F.col(path_col)).alias("source_file"), F.col(line_col).alias("line"))
 
 
+def _read_hidden_files(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """``(dir, file_name, body)`` of non-empty files that Spark's own scans skip, each read by one task."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path in batch.column("path").to_pylist():
+                store, inner = fs.FileSystem.from_uri(quote(path, safe=":/@"))
+                with store.open_input_stream(inner) as stream:
+                    body = stream.read().decode("utf-8", errors="replace")
+                folder, _, name = path.rpartition("/")
+                if body:
+                    yield pa.RecordBatch.from_pydict({"dir": [folder], "file_name": [name], "body": [body]})
+
+    # Hadoop writes file:/x where scans report file:///x.
+    rows = [(re.sub(r"^([A-Za-z][A-Za-z0-9+.-]*):/(?!/)", r"\1:///", f),) for f in files]
+    return spark.createDataFrame(rows, "path string").mapInArrow(run, "dir string, file_name string, body string")
+
+
 def read_small_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """``(dir, file_name, body)``: one row per non-empty file directly inside the given folders.
 
-    Each file is read whole by one task. Spark's file listing skips names
-    starting with '_' or '.', even when named explicitly, so such files are
-    not read from folders; a table of ``(dir, file_name, body)`` rows carries
-    them to the compaction jobs instead. Empty files give no row, which
-    changes nothing downstream because an empty file has no lines.
+    Each file is read whole by one task. Spark's scans skip names starting
+    with '_' or '.', even when named explicitly, so tasks read those through
+    Arrow's file systems; a store that Arrow can't open fails the job. Empty
+    files give no row, which changes nothing downstream because an empty file
+    has no lines.
     """
     from linemill.sources.sequence import list_files
 
     files = list_files(spark, [paths] if isinstance(paths, str) else list(paths))
-    schema = StructType([StructField("value", StringType(), True)])
-    if not files:
-        return spark.createDataFrame([], "dir string, file_name string, body string")
-    raw = spark.read.schema(schema).text(files, wholetext=True)
+    hidden = [f for f in files if f.rpartition("/")[2].startswith(("_", "."))]
+    seen = sorted(set(files).difference(hidden))
+    if not seen:
+        return _read_hidden_files(spark, hidden)
+    raw = spark.read.schema(LINE_SCHEMA).text(seen, wholetext=True)
     path = decoded_path()
     name = base_name(path)
     folder = F.expr("substring(p, 1, length(p) - length(n) - 1)")
-    return raw.select(path.alias("p"), name.alias("n"), F.col("value").alias("body")).select(
+    scanned = raw.select(path.alias("p"), name.alias("n"), F.col("value").alias("body")).select(
         folder.alias("dir"), F.col("n").alias("file_name"), "body"
     )
+    return scanned.unionByName(_read_hidden_files(spark, hidden)) if hidden else scanned

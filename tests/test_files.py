@@ -92,12 +92,12 @@ def test_body_lines_match_python(spark, bodies):
 def test_compact_files_from_folders(spark, tmp_path):
     src = tmp_path / "spool"
     src.mkdir()
-    for name, body in [("a", "1\n2\n"), ("b", "3"), ("c", ""), ("d", "4\n"), ("_e", "0\r\n"), (".f", "z")]:
+    for name, body in [("a", "1\n2\n"), ("b", "3"), ("c", ""), ("d", "4\n"), ("_e g", "0\r\n"), (".f", "z")]:
         (src / name).write_bytes(body.encode())
     files = rows(line_sources.read_small_files(spark, str(src)), "file_name", "body")
-    assert files == [("a", "1\n2\n"), ("b", "3"), ("d", "4\n")]
+    assert files == [(".f", "z"), ("_e g", "0\r\n"), ("a", "1\n2\n"), ("b", "3"), ("d", "4\n")]
     out = tmp_path / "out"
     file_jobs.compact_files(spark, str(src), str(out), num_files=1)
-    assert "".join(p.read_text() for p in _part_files(out)) == "1\n2\n3\n4\n"
+    assert "".join(p.read_text() for p in _part_files(out)) == "z\n0\n1\n2\n3\n4\n"
     file_jobs.compact_gzip(spark, str(src), str(tmp_path / "gz"), num_files=1)
-    assert b"".join(gzip.decompress(p.read_bytes()) for p in _part_files(tmp_path / "gz")) == b"1\n2\n3\n4\n"
+    assert b"".join(gzip.decompress(p.read_bytes()) for p in _part_files(tmp_path / "gz")) == b"z\n0\n1\n2\n3\n4\n"
