@@ -43,10 +43,15 @@ def sort_pairs_fixed_ranges(spark: SparkSession, folder: str, bounds: Sequence[i
 
 
 def sort_pairs_sampled_ranges(spark: SparkSession, folder: str, num_shards: int = 5) -> DataFrame:
-    """``(k, v, shard, pos)``: total (k, v) order over ``num_shards`` sampled ranges."""
-    pairs = _pairs(spark, folder)
-    positioned = ordering.with_positions(pairs, ["k", "v"], partitions=num_shards, partition_name="shard")
-    return positioned.select("k", "v", F.col("shard").cast("int"), "pos")
+    """``(k, v, shard, pos)``: total (k, v) order cut into ``num_shards`` slices of equal size.
+
+    The sort runs in as many tasks as Spark chooses; shards follow from the
+    positions, so a hot key or repeated pair can lie in several of them.
+    """
+    positioned = ordering.with_positions(_pairs(spark, folder), ["k", "v"])
+    total = positioned.agg(F.max("pos")).first()[0] or 1
+    shard = F.floor((F.col("pos") - 1) * num_shards / F.lit(total)).cast("int")
+    return positioned.select("k", "v", shard.alias("shard"), "pos")
 
 
 def sort_pairs_by_value(spark: SparkSession, folder: str) -> DataFrame:
