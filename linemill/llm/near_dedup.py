@@ -3,9 +3,11 @@
 A document is its set of five-word shingles. Several independent trees split
 the documents: at each level a document goes to the child named by its minwise
 shingle under the hash function of that tree and level, so similar documents
-tend to stay together. A node is split only while it is large. Its documents
-are compared with its first one, and then all those that no chain of links
-joins yet with each other. Links are confirmed on the full shingle sets.
+tend to stay together. A node is split only while it is large, and only down to
+a level at which similar documents still meet in some tree. Its documents are
+compared with its first one, and then all those that no chain of links joins yet
+with each other; in large nodes, finer sketches first rule out the pairs that
+are clearly different. Links are confirmed on the full shingle sets.
 
 Documents with equal sets are one entry from the start, so exact copies, however
 many, are never compared.
@@ -29,11 +31,13 @@ from linemill.session import stage_table
 SHINGLE = 5
 MIN_SIMILARITY = 0.75
 TREES = 20  # two documents just similar enough miss each other in all trees, down to level 4, once in 2000 times
-LEVELS = 4  # hash functions of each tree; deeper levels borrow those of the next trees
+LEVELS = 4  # hash functions of each tree
 SMALL_NODE = 16
 FIRST_TREES = (3, TREES)  # how many trees' nodes are compared with their first document, one round after the other
-STEPS = (1, 2, 4)  # levels at which nodes are formed at first
-DEEPER_STEPS = (6, 8, 10, 12)  # and for large nodes whose documents aren't all linked
+STEPS = (1, 2, 4)  # levels at which nodes are formed
+BINS = 1024  # bytes of the finer sketches: a power of two
+MARGIN = 0.08  # by which the similarity of two finer sketches may fall short: five standard deviations
+BLOCK = 512  # documents of a large node that are compared with as many others at a time
 # Of the minwise shingles, the share that two documents must agree on to be compared in full: five standard deviations below 0.75.
 MIN_AGREEMENT = 0.5
 
@@ -73,18 +77,18 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
 
 def _path(tree, start: int, stop: int):
     """The minwise shingles of levels ``start`` to ``stop`` of a tree."""
-    return [F.get("minwise", (tree * LEVELS + i) % (TREES * LEVELS)) for i in range(start, stop)]
+    return [F.get("minwise", tree * LEVELS + i) for i in range(start, stop)]
 
 
-def split_nodes(members: DataFrame, reached: int, steps: tuple[int, ...]) -> DataFrame:
+def split_nodes(members: DataFrame) -> DataFrame:
     """Split large nodes level by level; returns the final nodes of two or more members with ``size`` and ``first``."""
-    done = []
-    for level in steps:
+    done, reached = [], 0
+    for level in STEPS:
         members = members.withColumn("node", F.xxhash64("node", *_path(F.col("tree"), reached, level)))
         reached = level
         sizes = members.groupBy("node").agg(F.count("id").alias("size"), F.min("id").alias("first")).where("size > 1")
         split = stage_table(members.join(sizes, "node").select("id", "tree", "node", "size", "first", "minwise"), "nodes")
-        final = split if level == steps[-1] else split.where(F.col("size") <= SMALL_NODE)
+        final = split if level == STEPS[-1] else split.where(F.col("size") <= SMALL_NODE)
         done.append(final.select("id", "tree", "node", "size", "first"))
         members = split.where(F.col("size") > SMALL_NODE).drop("size", "first")
     out = done[0]
@@ -93,6 +97,58 @@ def split_nodes(members: DataFrame, reached: int, steps: tuple[int, ...]) -> Dat
     return out
 
 
+def fine_sketches(docs: DataFrame) -> DataFrame:
+    """``id`` and ``sketch``: for each of ``BINS`` ranges of hashes a byte of the text's smallest shingle there, 0 if it has none."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            rows, grams = shingles(pc.fill_null(batch.column("text"), ""), SHINGLE)
+            # Shingles come sorted by row and hash, so the first of each range is its smallest.
+            places, first = np.unique(rows * BINS + (grams >> np.uint64(65 - BINS.bit_length())).astype(np.int64), return_index=True)
+            out = np.zeros(batch.num_rows * BINS, np.uint8)
+            out[places] = grams[first] % np.uint64(255) + np.uint64(1)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([s.tobytes() for s in out.reshape(-1, BINS)], pa.binary())], ["id", "sketch"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "id long, sketch binary")
+
+
+def close_pairs(nodes: DataFrame, docs: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs ``a, b`` of each node that lie in different parts and whose finer sketches are similar enough.
+
+    ``best`` marks the most similar partner found for a document. Documents of
+    a node's largest part are only compared with those outside of it, the
+    strays, and both come in blocks, so that many tasks share a node.
+    """
+    about = nodes.groupBy("node", "part").agg(F.count("id").alias("n")).groupBy("node").agg(
+        F.max_by("part", "n").alias("main"), F.ceil(F.sum("n") / BLOCK).alias("blocks"), F.ceil((F.sum("n") - F.max("n")) / BLOCK).alias("stray_blocks"))
+    members = nodes.join(about, "node").withColumn("in_main", F.col("part") == F.col("main"))
+    block = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    columns = ["node", "id", "part", "in_main"]
+    sides = members.where("not in_main").select(*columns, F.lit(True).alias("stray"), block("stray_blocks").alias("x"), every("blocks").alias("y")).unionByName(
+        members.select(*columns, F.lit(False).alias("stray"), every("stray_blocks").alias("x"), block("blocks").alias("y")))
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(broadcast_if_small(nodes.select(F.col("id").alias("doc_id")).distinct()), "doc_id").dropDuplicates(["doc_id"])
+    sketches = stage_table(fine_sketches(texts), "fine-sketches")
+
+    def compare(group: pa.Table) -> pa.Table:
+        ids, parts, in_main, stray = (group.column(c).to_numpy() for c in ("id", "part", "in_main", "stray"))
+        values = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint8).reshape(-1, BINS)
+        left, right = np.flatnonzero(stray), np.flatnonzero(~stray)
+        empty = (values[left] == 0).astype(np.float32) @ (values[right] == 0).astype(np.float32).T
+        share = np.full(empty.shape, -1.0, np.float32)
+        for i, x in enumerate(left):
+            # Two strays meet twice, once from each side.
+            js = np.flatnonzero((parts[right] != parts[x]) & (in_main[right] | (ids[right] > ids[x])))
+            same = (values[right[js]] == values[x]).sum(1)
+            share[i, js] = (same - empty[i, js]) / np.maximum(BINS - empty[i, js], 1)
+        i, j = np.nonzero(share >= min_similarity - MARGIN)
+        best = (share.argmax(1)[i] == j) | (share.argmax(0)[j] == i) if len(i) else np.empty(0, bool)
+        a, b = ids[left[i]], ids[right[j]]
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b), "best": best})
+
+    return sides.join(sketches, "id").groupBy("node", "x", "y").applyInArrow(compare, "a long, b long, best boolean")
+
+
 def confirm(pairs: DataFrame, sets: DataFrame, docs: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets are similar enough.
 
@@ -118,6 +174,12 @@ def confirm(pairs: DataFrame, sets: DataFrame, docs: DataFrame, min_similarity:
     return likely.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
+def still_apart(pairs: DataFrame, parts: DataFrame, tried: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` that haven't been tried and that no chain of links joins."""
+    p, q = parts.toDF("a", "p"), parts.toDF("b", "q")
+    return pairs.join(tried, ["a", "b"], "left_anti").join(p, "a", "left").join(q, "b", "left").where("coalesce(p, a) != coalesce(q, b)").select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -134,35 +196,35 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
     narrow = roots.select("id", "tree", F.xxhash64("node", *_path(F.col("tree"), 0, STEPS[0])).alias("node"))
     shared = narrow.groupBy("node").agg(F.count("id").alias("size")).where("size > 1").select("node")
     members = narrow.join(shared, "node").select("id", "tree").join(sets.select("id", "minwise"), "id").withColumn("node", F.col("tree").cast("long"))
-    nodes = stage_table(split_nodes(members, 0, STEPS), "final-nodes")
+    nodes = stage_table(split_nodes(members), "final-nodes")
 
     # Most links show in the first trees; the others then only compare what those have left apart.
     links = tried = parts = None
     for trees in FIRST_TREES:
         pairs = nodes.where((F.col("tree") < trees) & (F.col("id") != F.col("first"))).select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
         if parts is not None:
-            p, q = parts.toDF("a", "p"), parts.toDF("b", "q")
-            pairs = pairs.join(tried, ["a", "b"], "left_anti").join(p, "a", "left").join(q, "b", "left").where("coalesce(p, a) != coalesce(q, b)").select("a", "b")
+            pairs = still_apart(pairs, parts, tried)
         pairs = stage_table(pairs, "pairs")
         found = stage_table(confirm(pairs, sets, docs, min_similarity), "links-found")
         tried, links = (pairs, found) if links is None else (tried.unionByName(pairs), links.unionByName(found))
         parts = stage_table(connected_components(links), "parts")
 
-    def apart(nodes: DataFrame) -> DataFrame:
-        """Nodes with the part of each member, where members lie in more than one."""
-        named = nodes.join(parts.withColumnRenamed("node", "id"), "id", "left").withColumn("part", F.coalesce("component", "id")).drop("component")
-        mixed = named.groupBy("node").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least != most").select("node")
-        return named.join(mixed, "node", "left_semi")
-
-    open_nodes = stage_table(apart(nodes), "open-nodes")
+    # Nodes with the part of each member, where members lie in more than one.
+    named = nodes.join(parts.withColumnRenamed("node", "id"), "id", "left").withColumn("part", F.coalesce("component", "id")).drop("component")
+    mixed = named.groupBy("node").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least != most").select("node")
+    open_nodes = stage_table(named.join(mixed, "node", "left_semi"), "open-nodes")
     small = open_nodes.where(F.col("size") <= SMALL_NODE).select("id", "node", "part")
-    large = open_nodes.where(F.col("size") > SMALL_NODE).select("id", "tree", "node")
-    if not large.isEmpty():
-        deeper = split_nodes(large.join(sets.select("id", "minwise"), "id"), STEPS[-1], DEEPER_STEPS)
-        small = small.unionByName(apart(deeper).select("id", "node", "part"))
+    large = open_nodes.where(F.col("size") > SMALL_NODE).select("id", "node", "part")
     left, right = small.toDF("a", "node", "p"), small.toDF("b", "node", "q")
-    others = left.join(right, "node").where("a < b and p != q").select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
-    links = links.unionByName(confirm(others, sets, docs, min_similarity))
+    others = left.join(right, "node").where("a < b and p != q").select("a", "b")
+    if not large.isEmpty():
+        # The best partners go first: what they link needs no more comparisons.
+        close = stage_table(close_pairs(large, docs, min_similarity), "close-pairs")
+        pairs = stage_table(close.where("best").select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
+        links = links.unionByName(stage_table(confirm(pairs, sets, docs, min_similarity), "links-found"))
+        tried, parts = tried.unionByName(pairs), stage_table(connected_components(links), "parts")
+        others = others.unionByName(close.select("a", "b"))
+    links = links.unionByName(confirm(still_apart(others.distinct(), parts, tried), sets, docs, min_similarity))
 
     found = connected_components(links).withColumnRenamed("node", "id")
     named = sets.select("set_id", "id").join(found, "id", "left").select("set_id", F.coalesce("component", "id").alias("component"))
