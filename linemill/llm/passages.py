@@ -1,13 +1,12 @@
-"""Passages that occur earlier in the corpus, by relative Lempel-Ziv parsing.
-
-Every document is parsed greedily into factors: stretches copied from an
-earlier place. The reference is the whole corpus, indexed in blocks (the
-partitions of a shuffle). Its entries are phrases: runs of 20-word windows that
-share an anchor, the four-word run with the smallest hash. Anchors depend on
-the words alone, so equal passages are cut into equal phrases, wherever they
-stand, and an inner phrase of a copy matches as a whole. Only at the boundaries
-of a factor do phrases differ although they share an anchor; there the single
-windows are looked up.
+"""Passages that occur earlier in the corpus, by phrases cut at anchors.
+
+Every document is cut into phrases: runs of 20-word windows that share an
+anchor, the four-word run with the smallest hash. Anchors depend on the words
+alone, so equal passages are cut into equal phrases, wherever they stand, and
+grouping the phrases by hash finds an inner phrase of a copy as a whole. Only at
+the boundaries of a copy do phrases differ although they share an anchor; there
+the single windows are looked up. Touching copies from one document are then
+merged into factors; no longest match is searched for.
 """
 
 from __future__ import annotations
