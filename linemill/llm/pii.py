@@ -96,15 +96,14 @@ def mentions(text: str, spans: list[Span]) -> list[Mention]:
 
 
 def similar(items: list[Mention]) -> list[tuple[int, int]]:
-    """Skip edges: each mention and the last one before it with the same final digits, one ending the other."""
-    last: dict[str, int] = {}
+    """Skip edges: each mention and, of every digit string that ends it or that it ends, the last mention before it."""
+    last: dict[str, dict[str, int]] = defaultdict(dict)
     edges = []
     for i, item in enumerate(items):
         if len(item.digits) >= TAIL:
-            j = last.get(item.digits[-TAIL:])
-            if j is not None and (items[j].digits.endswith(item.digits) or item.digits.endswith(items[j].digits)):
-                edges.append((j, i))
-            last[item.digits[-TAIL:]] = i
+            earlier = last[item.digits[-TAIL:]]
+            edges += [(j, i) for digits, j in earlier.items() if digits.endswith(item.digits) or item.digits.endswith(digits)]
+            earlier[item.digits] = i
     return edges
 
 
