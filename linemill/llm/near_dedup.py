@@ -6,8 +6,7 @@ shingle under the hash function of that tree and level, so similar documents
 tend to stay together. A node is split only while it is large, and only down to
 a level at which similar documents still meet in some tree. Its documents are
 compared with its first one, and then all those that no chain of links joins yet
-with each other; in large nodes, finer sketches first rule out the pairs that
-are clearly different. Links are confirmed on the full shingle sets.
+with each other. Links are confirmed on the full shingle sets.
 
 Documents with equal sets are one entry from the start, so exact copies, however
 many, are never compared.
@@ -35,11 +34,19 @@ LEVELS = 4  # hash functions of each tree
 SMALL_NODE = 16
 FIRST_TREES = (3, TREES)  # how many trees' nodes are compared with their first document, one round after the other
 STEPS = (1, 2, 4)  # levels at which nodes are formed
-BINS = 1024  # bytes of the finer sketches: a power of two
-MARGIN = 0.08  # by which the similarity of two finer sketches may fall short: five standard deviations
 BLOCK = 512  # documents of a large node that are compared with as many others at a time
-# Of the minwise shingles, the share that two documents must agree on to be compared in full: five standard deviations below 0.75.
-MIN_AGREEMENT = 0.5
+BLOCK_SHINGLES = 2_000_000  # and how many shingles they have together
+MAX_MISSES = 0.001  # share of the pairs just similar enough that may miss each other in all trees
+
+
+def steps_for(min_similarity: float) -> tuple[int, ...]:
+    """The levels at which nodes are formed: as deep as similar documents still meet in some tree."""
+    return tuple(level for level in STEPS if level == 1 or (1 - min_similarity**level) ** TREES <= MAX_MISSES)
+
+
+def min_agreement(min_similarity: float) -> float:
+    """Share of the minwise shingles that two documents must agree on to be compared in full: five standard deviations below."""
+    return min_similarity - 5 * (min_similarity * (1 - min_similarity) / (TREES * LEVELS)) ** 0.5
 
 
 def minwise(rows: np.ndarray, grams: np.ndarray, n: int) -> np.ndarray:
@@ -80,15 +87,15 @@ def _path(tree, start: int, stop: int):
     return [F.get("minwise", tree * LEVELS + i) for i in range(start, stop)]
 
 
-def split_nodes(members: DataFrame) -> DataFrame:
+def split_nodes(members: DataFrame, steps: tuple[int, ...] = STEPS) -> DataFrame:
     """Split large nodes level by level; returns the final nodes of two or more members with ``size`` and ``first``."""
     done, reached = [], 0
-    for level in STEPS:
+    for level in steps:
         members = members.withColumn("node", F.xxhash64("node", *_path(F.col("tree"), reached, level)))
         reached = level
         sizes = members.groupBy("node").agg(F.count("id").alias("size"), F.min("id").alias("first")).where("size > 1")
         split = stage_table(members.join(sizes, "node").select("id", "tree", "node", "size", "first", "minwise"), "nodes")
-        final = split if level == STEPS[-1] else split.where(F.col("size") <= SMALL_NODE)
+        final = split if level == steps[-1] else split.where(F.col("size") <= SMALL_NODE)
         done.append(final.select("id", "tree", "node", "size", "first"))
         members = split.where(F.col("size") > SMALL_NODE).drop("size", "first")
     out = done[0]
@@ -97,56 +104,59 @@ def split_nodes(members: DataFrame) -> DataFrame:
     return out
 
 
-def fine_sketches(docs: DataFrame) -> DataFrame:
-    """``id`` and ``sketch``: for each of ``BINS`` ranges of hashes a byte of the text's smallest shingle there, 0 if it has none."""
+def full_sets(docs: DataFrame) -> DataFrame:
+    """``id`` and ``grams``, the sorted hashes of the text's shingles as 64-bit integers in one binary value."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows, grams = shingles(pc.fill_null(batch.column("text"), ""), SHINGLE)
-            # Shingles come sorted by row and hash, so the first of each range is its smallest.
-            places, first = np.unique(rows * BINS + (grams >> np.uint64(65 - BINS.bit_length())).astype(np.int64), return_index=True)
-            out = np.zeros(batch.num_rows * BINS, np.uint8)
-            out[places] = grams[first] % np.uint64(255) + np.uint64(1)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([s.tobytes() for s in out.reshape(-1, BINS)], pa.binary())], ["id", "sketch"])
+            ends = np.cumsum(np.bincount(rows, minlength=batch.num_rows))[:-1]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([g.tobytes() for g in np.split(grams, ends)], pa.binary())], ["id", "grams"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "id long, sketch binary")
+    return docs.select("doc_id", "text").mapInArrow(run, "id long, grams binary")
 
 
-def close_pairs(nodes: DataFrame, docs: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs ``a, b`` of each node that lie in different parts and whose finer sketches are similar enough.
+def links_in_large_nodes(nodes: DataFrame, docs: DataFrame, min_similarity: float) -> DataFrame:
+    """Links ``a, b`` that join different parts of a node, found on full shingle sets.
 
-    ``best`` marks the most similar partner found for a document. Documents of
-    a node's largest part are only compared with those outside of it, the
-    strays, and both come in blocks, so that many tasks share a node.
+    Documents of a node's largest part are only compared with those outside of
+    it, the strays. Both come in blocks of bounded size, so many tasks share a
+    node. Of the links that a block holds it returns only those that join parts
+    which are still apart: fewer than it has documents, however many are similar.
     """
-    about = nodes.groupBy("node", "part").agg(F.count("id").alias("n")).groupBy("node").agg(
-        F.max_by("part", "n").alias("main"), F.ceil(F.sum("n") / BLOCK).alias("blocks"), F.ceil((F.sum("n") - F.max("n")) / BLOCK).alias("stray_blocks"))
-    members = nodes.join(about, "node").withColumn("in_main", F.col("part") == F.col("main"))
+    about = nodes.groupBy("node", "part").agg(F.count("id").alias("n"), F.sum("n_shingles").alias("grams")).groupBy("node").agg(
+        F.max_by("part", "n").alias("main"), F.sum("n").alias("n"), F.sum("grams").alias("all_grams"), F.max("n").alias("most"))
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK, F.col("all_grams") / BLOCK_SHINGLES))
+    stray_blocks = F.ceil(F.greatest((F.col("n") - F.col("most")) / BLOCK, F.col("all_grams") / BLOCK_SHINGLES))
+    members = nodes.join(about.select("node", "main", blocks.alias("blocks"), stray_blocks.alias("stray_blocks")), "node")
     block = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    columns = ["node", "id", "part", "in_main"]
-    sides = members.where("not in_main").select(*columns, F.lit(True).alias("stray"), block("stray_blocks").alias("x"), every("blocks").alias("y")).unionByName(
-        members.select(*columns, F.lit(False).alias("stray"), every("stray_blocks").alias("x"), block("blocks").alias("y")))
+    strays = members.where(F.col("part") != F.col("main")).select("node", "id", "part", F.lit(True).alias("stray"), block("stray_blocks").alias("x"), every("blocks").alias("y"))
+    sides = strays.unionByName(members.select("node", "id", "part", F.lit(False).alias("stray"), every("stray_blocks").alias("x"), block("blocks").alias("y")))
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(broadcast_if_small(nodes.select(F.col("id").alias("doc_id")).distinct()), "doc_id").dropDuplicates(["doc_id"])
-    sketches = stage_table(fine_sketches(texts), "fine-sketches")
+    sets = stage_table(full_sets(texts), "full-sets")
 
     def compare(group: pa.Table) -> pa.Table:
-        ids, parts, in_main, stray = (group.column(c).to_numpy() for c in ("id", "part", "in_main", "stray"))
-        values = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint8).reshape(-1, BINS)
-        left, right = np.flatnonzero(stray), np.flatnonzero(~stray)
-        empty = (values[left] == 0).astype(np.float32) @ (values[right] == 0).astype(np.float32).T
-        share = np.full(empty.shape, -1.0, np.float32)
-        for i, x in enumerate(left):
-            # Two strays meet twice, once from each side.
-            js = np.flatnonzero((parts[right] != parts[x]) & (in_main[right] | (ids[right] > ids[x])))
-            same = (values[right[js]] == values[x]).sum(1)
-            share[i, js] = (same - empty[i, js]) / np.maximum(BINS - empty[i, js], 1)
-        i, j = np.nonzero(share >= min_similarity - MARGIN)
-        best = (share.argmax(1)[i] == j) | (share.argmax(0)[j] == i) if len(i) else np.empty(0, bool)
-        a, b = ids[left[i]], ids[right[j]]
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b), "best": best})
-
-    return sides.join(sketches, "id").groupBy("node", "x", "y").applyInArrow(compare, "a long, b long, best boolean")
+        ids, parts, stray = (group.column(c).to_numpy() for c in ("id", "part", "stray"))
+        grams = [np.frombuffer(g.as_buffer(), np.uint64) for g in group.column("grams")]
+        sizes = np.array([len(g) for g in grams])
+        codes = np.split(np.unique(np.concatenate(grams), return_inverse=True)[1], np.cumsum(sizes)[:-1])
+        parts, right, found = parts.copy(), np.flatnonzero(~stray), []
+        if len(right):
+            right_codes, starts = np.concatenate([codes[j] for j in right]), np.cumsum(sizes[right]) - sizes[right]
+            marked = np.zeros(sizes.sum(), np.uint8)
+            for i in np.flatnonzero(stray):
+                marked[codes[i]] = 1
+                shared = np.add.reduceat(marked[right_codes], starts, dtype=np.int64)
+                marked[codes[i]] = 0
+                for j in right[100 * shared >= 100 * min_similarity * (sizes[i] + sizes[right] - shared)]:
+                    if parts[j] != parts[i]:
+                        found.append((ids[i], ids[j]))
+                        parts[parts == parts[j]] = parts[i]
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
+
+    return sides.join(sets, "id").groupBy("node", "x", "y").applyInArrow(compare, "a long, b long")
 
 
 def confirm(pairs: DataFrame, sets: DataFrame, docs: DataFrame, min_similarity: float) -> DataFrame:
@@ -159,7 +169,7 @@ def confirm(pairs: DataFrame, sets: DataFrame, docs: DataFrame, min_similarity:
     agree = F.aggregate(F.zip_with("x", "y", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, e: n + e)
     likely = stage_table(
         pairs.join(sketch.toDF("a", "x"), "a").join(sketch.toDF("b", "y"), "b")
-        .where(agree >= MIN_AGREEMENT * TREES * LEVELS).select("a", "b"), "likely-pairs")
+        .where(agree >= min_agreement(min_similarity) * TREES * LEVELS).select("a", "b"), "likely-pairs")
     needed = likely.select(F.col("a").alias("doc_id")).distinct().unionByName(likely.select(F.col("b").alias("doc_id")).distinct()).distinct()
     texts = stage_table(docs.select(F.col("doc_id").cast("long"), "text").join(broadcast_if_small(needed), "doc_id").dropDuplicates(["doc_id"]), "pair-texts")
 
@@ -190,13 +200,13 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
     """
     rows = stage_table(shingle_sets(docs), "shingle-sets")
     worded = rows.where("doc_id is not null and n_shingles > 0")
-    sets = stage_table(worded.groupBy("set_id").agg(F.min("doc_id").alias("id"), F.first("minwise").alias("minwise")), "distinct-sets")
+    sets = stage_table(worded.groupBy("set_id").agg(F.min("doc_id").alias("id"), F.first("minwise").alias("minwise"), F.first("n_shingles").alias("n_shingles")), "distinct-sets")
     roots = sets.select("id", "minwise", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).withColumn("node", F.col("tree").cast("long"))
     # Only the shingles of the first levels travel with a document until it shares a node.
     narrow = roots.select("id", "tree", F.xxhash64("node", *_path(F.col("tree"), 0, STEPS[0])).alias("node"))
     shared = narrow.groupBy("node").agg(F.count("id").alias("size")).where("size > 1").select("node")
     members = narrow.join(shared, "node").select("id", "tree").join(sets.select("id", "minwise"), "id").withColumn("node", F.col("tree").cast("long"))
-    nodes = stage_table(split_nodes(members), "final-nodes")
+    nodes = stage_table(split_nodes(members, steps_for(min_similarity)), "final-nodes")
 
     # Most links show in the first trees; the others then only compare what those have left apart.
     links = tried = parts = None
@@ -217,14 +227,11 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
     large = open_nodes.where(F.col("size") > SMALL_NODE).select("id", "node", "part")
     left, right = small.toDF("a", "node", "p"), small.toDF("b", "node", "q")
     others = left.join(right, "node").where("a < b and p != q").select("a", "b")
+    found = [stage_table(confirm(others.distinct().join(tried, ["a", "b"], "left_anti"), sets, docs, min_similarity), "links-found")]
     if not large.isEmpty():
-        # The best partners go first: what they link needs no more comparisons.
-        close = stage_table(close_pairs(large, docs, min_similarity), "close-pairs")
-        pairs = stage_table(close.where("best").select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
-        links = links.unionByName(stage_table(confirm(pairs, sets, docs, min_similarity), "links-found"))
-        tried, parts = tried.unionByName(pairs), stage_table(connected_components(links), "parts")
-        others = others.unionByName(close.select("a", "b"))
-    links = links.unionByName(confirm(still_apart(others.distinct(), parts, tried), sets, docs, min_similarity))
+        found.append(stage_table(links_in_large_nodes(large.join(sets.select("id", "n_shingles"), "id"), docs, min_similarity), "links-found"))
+    for more in found:
+        links = links.unionByName(more)
 
     found = connected_components(links).withColumnRenamed("node", "id")
     named = sets.select("set_id", "id").join(found, "id", "left").select("set_id", F.coalesce("component", "id").alias("component"))
