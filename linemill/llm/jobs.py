@@ -1,15 +1,17 @@
-"""One function per operator that applies it to the whole ``documents`` table of a folder.
+"""One function per operator that applies it to a whole table of a folder.
 
 Each takes the Spark session and the folder that holds the tables
-(``documents``, ``labels``, ``benchmark``) as Parquet.
+(``documents``, ``labels``, ``benchmark``, ``embeddings``) as Parquet.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.llm import bpe, decontamination, language_model, licenses, near_dedup, passages, pii, quality, secrets, toxicity
+from linemill.llm import bpe, decontamination, language_model, licenses, mixing, near_dedup, passages, pii, quality, resampling, secrets, toxicity, vector_codes
 from linemill.llm.spans import count_kind, written
 
 
@@ -79,3 +81,22 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts and a digest of what is left of each document without passages that occur earlier."""
     return passages.remove_copies(table(spark, folder, "documents")).select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def importance_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of the quarter drawn by it."""
+    return resampling.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of the sources in fixed shares takes from each document."""
+    return mixing.words_taken(table(spark, folder, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Code and error of each embedding, the error of its label, and a digest of the codebooks."""
+    vectors = vector_codes.scaled_vectors(table(spark, folder, "embeddings"))
+    books = vector_codes.fit(vectors)
+    digest = hashlib.sha256(",".join(str(x) for book in books for x in book.ravel().tolist()).encode()).hexdigest()
+    codes = vector_codes.with_label_error(vector_codes.encode(vectors, books))
+    return codes.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
