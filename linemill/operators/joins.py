@@ -18,6 +18,10 @@ from linemill.operators.ordering import with_positions
 
 # Rows of a resolved dimension that are safe to ship to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 256 << 20
+
+# Size of the bitmap that a list of requests is reduced to: a million rows of two numbers when full.
+REQUEST_BITS = 1 << 26
 
 REPORT_HEADER = "factoryname\taddressID\taddressname"
 
@@ -38,9 +42,12 @@ def unique_per_key(df: DataFrame, key: str | Sequence[str], payload: Sequence[st
     return grouped.filter(F.when(F.col("_n") > 1, duplicate).otherwise(F.lit(True))).drop("_n")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` with a broadcast hint when its counted rows are at most ``max_rows``."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows and ``max_bytes`` bytes, both counted."""
+    texts = [F.coalesce(F.octet_length(F.col(name)), F.lit(0)) for name, kind in df.dtypes if kind in ("string", "binary")]
+    size = F.sum(sum(texts, F.lit(16 * len(df.columns)).cast("bigint")))
+    rows, found = df.agg(F.count(F.lit(1)), size).first()
+    return F.broadcast(df) if rows <= max_rows and (found or 0) <= max_bytes else df
 
 
 def sized_broadcast_join(facts: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "inner",
@@ -62,6 +69,21 @@ def lookup_join(facts: DataFrame, dim: DataFrame, on: str, dim_order: str | None
     return sized_broadcast_join(facts, resolved, on, "inner", max_rows)
 
 
+def answer_requests(records: DataFrame, requests: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows of ``records`` whose ``on`` columns equal those of some request, each once however often it is requested.
+
+    A bitmap of the requests' hashes, of bounded size, drops most other records
+    before the shuffle of the semi-join; a record that shares its bit with a
+    request by chance is dropped by the join itself.
+    """
+    wanted = requests.select(*on).dropna().distinct()
+    bit = F.pmod(F.xxhash64(*on), F.lit(REQUEST_BITS))
+    bitmap = wanted.groupBy(F.floor(bit / 64).alias("_word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(xxhash64({', '.join(f'`{c}`' for c in on)}), 64) as int))")).alias("_bits"))
+    marked = records.withColumn("_word", F.floor(bit / 64)).join(F.broadcast(bitmap), "_word")  # REQUEST_BITS / 64 rows at most
+    likely = marked.where(F.getbit("_bits", F.pmod(F.xxhash64(*on), F.lit(64)).cast("int")) == 1)
+    return likely.select(*records.columns).join(wanted, list(on), "left_semi").select(*records.columns)
+
+
 def join_report(facts: DataFrame, resolved_dim: DataFrame, line_col: str = "line", on: str = "id",
                 place_col: str = "place", header: str | None = REPORT_HEADER) -> DataFrame:
     """De-duplicated, ordered report lines ``(pos, line)``.

@@ -101,16 +101,18 @@ def sort_fixed_ranges(df: DataFrame, key: str = "k", others: Sequence[str] = ("v
 
     Rows are range-partitioned on (bucket, key, others) into many partitions,
     so a bucket that holds a third of the data is still written by many tasks;
-    the partitions of one bucket are consecutive and each is sorted.
+    the partitions of one bucket are consecutive and each is sorted. Equal rows
+    are split by the task that they come from, so one row repeated without end
+    is written by many tasks too.
     """
-    with_bucket = df.withColumn("bucket", fixed_bucket(F.col(key), bounds))
+    with_bucket = df.withColumn("bucket", fixed_bucket(F.col(key), bounds)).withColumn("_from", F.spark_partition_id())
     keys = ["bucket", key, *others]
-    return by_range(with_bucket, keys, partitions).sortWithinPartitions(*keys)
+    return by_range(with_bucket, [*keys, "_from"], partitions).sortWithinPartitions(*keys).drop("_from")
 
 
-def sort_sampled_ranges(df: DataFrame, keys: Sequence[str] = ("k", "v"), num_shards: int = 5) -> DataFrame:
-    """Ascending total sort into ``num_shards`` partitions with sampled bounds."""
-    return df.repartitionByRange(num_shards, *keys).sortWithinPartitions(*keys)
+def sampled_bounds(df: DataFrame, key: str = "k", num_shards: int = 5) -> list[int]:
+    """Inclusive upper key bounds that cut the rows into ``num_shards`` shards of nearly equal size."""
+    return [row["upper_key"] for row in range_boundaries(df, key, num_shards).orderBy("shard").collect()]
 
 
 def sort_composite(df: DataFrame, cols: Sequence[str | Column]) -> DataFrame:

@@ -26,7 +26,11 @@ def checked_sum(value: Column) -> Column:
     The sum is exact, so neither the order of the rows nor a partial sum beyond
     the range matters.
     """
-    exact = F.sum(value.cast("decimal(20,0)"))
+    return checked_long(F.sum(value.cast("decimal(20,0)")))
+
+
+def checked_long(exact: Column) -> Column:
+    """An exact sum as BIGINT; raises if it lies beyond 64 bits."""
     overflow = (exact > F.lit(LONG_MAX)) | (exact < F.lit(LONG_MIN))
     return F.when(overflow, F.raise_error(F.lit("sum beyond signed 64 bits"))).otherwise(exact.cast("bigint"))
 

@@ -85,6 +85,23 @@ def factory_address_report(spark: SparkSession, folder: str, on_error: str = "dr
     return address_report(_facts(spark, folder, ("line",)), read_table(spark, folder, DIM_TABLE, ["line_no", "line"]), on_error)
 
 
+def id_coverage(facts: DataFrame, dim: DataFrame, on_error: str = "fail") -> DataFrame:
+    """``(id, place, facts, names)`` for every id of either side: its place, its fact lines and their distinct names.
+
+    Both sides have one row per id before they are joined, and names are counted
+    through ``(id, name)``, so an id that most facts share costs a row per name and task.
+    """
+    named = records.extract_trailing_key(facts, on_error=on_error, keep=()).groupBy("id", "name").agg(F.count(F.lit(1)).alias("n"))
+    counted = named.groupBy("id").agg(F.sum("n").alias("facts"), F.count(F.lit(1)).alias("names"))
+    both = counted.join(resolve_addresses(dim, on_error).select("id", "place"), "id", "full_outer")
+    return both.select("id", "place", F.coalesce("facts", F.lit(0)).cast("bigint").alias("facts"), F.coalesce("names", F.lit(0)).cast("bigint").alias("names"))
+
+
+def factory_address_coverage(spark: SparkSession, folder: str, on_error: str = "drop") -> DataFrame:
+    """``(id, place, facts, names)``: ids without a place or without facts are those that the joined report leaves out."""
+    return id_coverage(_facts(spark, folder, ("line",)), read_table(spark, folder, DIM_TABLE, ["line_no", "line"]), on_error)
+
+
 def factory_address_report_job(facts: DataFrame, dim: DataFrame, out: str, on_error: str = "fail",
                                mode: str = "error") -> DataFrame:
     """Write the report as one text file: header first, then lines in order."""
@@ -136,6 +153,15 @@ FACTORY_ADDRESS_JOIN_SQL = (
     + ") a USING (id)"
 )
 
+FACTORY_ADDRESS_COVERAGE_SQL = (
+    r"""SELECT id, a.place, coalesce(f.facts, 0) AS facts, coalesce(f.names, 0) AS names
+FROM (SELECT id, count(*) AS facts, count(DISTINCT name) AS names FROM ("""
+    + EXTRACT_TRAILING_KEY_SQL
+    + ") GROUP BY id) f FULL JOIN ("
+    + ADDRESS_LATEST_SQL
+    + ") a USING (id)"
+)
+
 STREAMING_FACTORY_ADDRESS_JOIN_SQL = FACTORY_ADDRESS_JOIN_SQL
 
 FACTORY_ADDRESS_REPORT_SQL = (

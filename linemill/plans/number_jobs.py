@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.operators import records, stats
+from linemill.operators.percentiles import exact_percentiles
 from linemill.operators.words import with_source_file
 from linemill.session import scratch_path
 from linemill.sources.lines import read_lines, read_table
@@ -49,6 +50,12 @@ def number_stats_by_file(spark: SparkSession, folder: str, on_error: str = "drop
     return stats.number_stats(values, by=["source_file"])
 
 
+def number_percentiles_by_file(spark: SparkSession, folder: str, on_error: str = "drop") -> DataFrame:
+    """``(source_file, n, p50, p90, p99)``: exact percentiles per file base name."""
+    values = with_source_file(_values(spark, folder, on_error, ("file_path", "line")))
+    return exact_percentiles(values, "source_file")
+
+
 def stats_report(spark: SparkSession, folder: str, on_error: str = "drop") -> DataFrame:
     """``(source_file, metric, label, value)``: one row per file and metric."""
     return stats.stats_report(number_stats_by_file(spark, folder, on_error), source_col="source_file")
@@ -163,6 +170,16 @@ NUMBER_STATS_BY_FILE_SQL = (
     + ") GROUP BY 1"
 )
 
+NUMBER_PERCENTILES_BY_FILE_SQL = (
+    r"""SELECT source_file, max(n) AS n, min(value) FILTER (WHERE 100 * place >= 50 * n) AS p50,
+       min(value) FILTER (WHERE 100 * place >= 90 * n) AS p90, min(value) FILTER (WHERE 100 * place >= 99 * n) AS p99
+FROM (SELECT source_file, value, row_number() OVER (PARTITION BY source_file ORDER BY value) AS place,
+             count(*) OVER (PARTITION BY source_file) AS n
+      FROM (SELECT regexp_extract(file_path, '[^/]*$') AS source_file, value FROM ("""
+    + NUMBER_VALUES_SQL
+    + "))) GROUP BY source_file"
+)
+
 STATS_REPORT_SQL = (
     r"""SELECT source_file, metric, concat(source_file, '-', metric) AS label, value FROM ("""
     + NUMBER_STATS_BY_FILE_SQL

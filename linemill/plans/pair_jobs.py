@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.operators import ordering, records
+from linemill.functions import base_name
+from linemill.operators import ordering, records, sort_check
 from linemill.session import scratch_path, stage_table
 from linemill.sources.lines import read_table
 from linemill.sources.sequence import read_sequence_file, write_sequence_file
@@ -43,15 +44,11 @@ def sort_pairs_fixed_ranges(spark: SparkSession, folder: str, bounds: Sequence[i
 
 
 def sort_pairs_sampled_ranges(spark: SparkSession, folder: str, num_shards: int = 5) -> DataFrame:
-    """``(k, v, shard, pos)``: total (k, v) order cut into ``num_shards`` slices of equal size.
-
-    The sort runs in as many tasks as Spark chooses; shards follow from the
-    positions, so a hot key or repeated pair can lie in several of them.
-    """
-    positioned = ordering.with_positions(_pairs(spark, folder), ["k", "v"])
-    total = positioned.agg(F.max("pos")).first()[0] or 1
-    shard = F.floor((F.col("pos") - 1) * num_shards / F.lit(total)).cast("int")
-    return positioned.select("k", "v", shard.alias("shard"), "pos")
+    """``(k, v, shard, pos)``: total (k, v) order with shards cut at key bounds sketched from the data."""
+    pairs = _pairs(spark, folder)
+    bounds = ordering.sampled_bounds(pairs, "k", num_shards)
+    positioned = ordering.with_positions(pairs, ["k", "v"])
+    return positioned.select("k", "v", ordering.fixed_bucket(F.col("k"), bounds).alias("shard"), "pos")
 
 
 def sort_pairs_by_value(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,9 +90,38 @@ def pack_pairs_sequence(spark: SparkSession, folder: str, on_error: str = "drop"
     return read_sequence_file(spark, out, "k", "v", empty_schema="k int, v int")
 
 
+def pack_tagged_records(spark: SparkSession, folder: str, on_error: str = "drop") -> DataFrame:
+    """``(key, value)`` read back from freshly packed records whose values name their source file."""
+    out = scratch_path(spark, "packed-tagged-records")
+    pack_tagged_job(read_table(spark, folder, PAIR_TABLE, ["file_path", "line_no", "line"]), out, on_error)
+    return read_sequence_file(spark, out, empty_schema="key int, value string")
+
+
+def generated_sort_check(spark: SparkSession, folder: str) -> DataFrame:
+    """``(k, v, bucket, pos)`` of the generated pairs, read from sorted shards that passed the check."""
+    out = scratch_path(spark, "checked-sort")
+    checked_sort_job(read_table(spark, folder, "generated_pair_lines", ["line"]), out, on_error="drop")
+    return sort_check.numbered_pairs(spark, out)
+
+
 # ------------------------------------------------------------- file jobs
 
 
+def pack_tagged_job(lines: DataFrame, out: str, on_error: str = "fail", mode: str = "error") -> None:
+    """Pack 'k,v' lines into (IntWritable, Text) records '<v>#<line_no>#<source file>' under key k."""
+    pairs = records.load_pairs(lines, on_error=on_error, type_name="int")
+    value = F.concat_ws("#", F.col("v").cast("string"), F.col("line_no").cast("string"), base_name("file_path"))
+    write_sequence_file(pairs.select(F.col("k").alias("key"), value.alias("value")), out, mode=mode)
+
+
+def checked_sort_job(lines: DataFrame, out: str, bounds: Sequence[int] = ordering.FIXED_BOUNDS, on_error: str = "fail",
+                     mode: str = "error") -> sort_check.SortReport:
+    """Sort 'k,v' lines into fixed-bound shards, then fail unless these hold every pair, in order."""
+    pairs = records.load_pairs(lines, on_error=on_error, keep=())
+    sort_fixed_ranges_job(pairs, out, bounds, mode)
+    return sort_check.check_shards(lines.sparkSession, out, sort_check.fingerprint(pairs), bounds)
+
+
 def pack_pairs_job(lines: DataFrame, out: str, line_col: str = "line", on_error: str = "fail", mode: str = "error",
                    num_files: int | None = None) -> None:
     """Pack 'k,v' lines into an uncompressed (IntWritable, IntWritable) SequenceFile.
@@ -120,8 +146,11 @@ def sort_fixed_ranges_job(pairs: DataFrame, out: str, bounds: Sequence[int] = or
 
 
 def sort_sampled_ranges_job(pairs: DataFrame, out: str, num_shards: int = 5, mode: str = "error") -> None:
-    """Write ``num_shards`` part files of 'k<TAB>v' lines that concatenate to the total order."""
-    write_kv_text(ordering.sort_sampled_ranges(pairs, ("k", "v"), num_shards), out, ["k", "v"], mode)
+    """Write up to ``num_shards`` folders ('bucket=<b>') of 'k<TAB>v' lines that concatenate to the total order.
+
+    The key bounds of the folders are sketched from the data; as many tasks sort as with fixed bounds.
+    """
+    sort_fixed_ranges_job(pairs, out, ordering.sampled_bounds(pairs, "k", num_shards), mode)
 
 
 def secondary_sort_job(pairs: DataFrame, out: str, mode: str = "error") -> DataFrame:
@@ -181,6 +210,17 @@ SORT_PAIRS_FIXED_RANGES_SQL = (
     + ")"
 )
 
+# The same result over the generated lines.
+GENERATED_SORT_CHECK_SQL = (
+    "WITH pair_lines AS (SELECT file_path, 0 AS line_no, line FROM generated_pair_lines) " + SORT_PAIRS_FIXED_RANGES_SQL
+)
+
+PACK_TAGGED_RECORDS_SQL = (
+    r"""SELECT CAST(k AS INTEGER) AS key, concat_ws('#', v, line_no, regexp_extract(file_path, '[^/]*$')) AS value FROM ("""
+    + PAIRS_SQL
+    + ") WHERE k BETWEEN -2147483648 AND 2147483647 AND v BETWEEN -2147483648 AND 2147483647"
+)
+
 SORT_PAIRS_BY_VALUE_SQL = r"SELECT k, v, row_number() OVER (ORDER BY v, k) AS pos FROM (" + PAIRS_SQL + ")"
 
 SECONDARY_SORT_LISTS_SQL = (

@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linemill.functions import base_name
 from linemill.operators import ordering, records, stats
+from linemill.operators.joins import answer_requests
+from linemill.plans.pair_jobs import PAIRS_SQL
 from linemill.sources.lines import read_table
 from linemill.sources.sequence import read_sequence_file
 from linemill.sources.sinks import write_kv_text, write_single_text_file
@@ -55,6 +58,18 @@ def lookup_by_source_and_key(spark: SparkSession, folder: str, source: str = "fi
     return records.lookup_by_source_and_key(_records(spark, folder), source, key_text)
 
 
+def answer_lookups(found_in: DataFrame, requests: DataFrame) -> DataFrame:
+    """The ``(key, value)`` records that answer one of the ``(source, key)`` requests, each once however often it is requested."""
+    tagged = found_in.select("key", "value", F.get(F.split("value", "#"), 2).alias("source"))
+    return answer_requests(tagged, requests, ["source", "key"]).select("key", "value")
+
+
+def lookup_request_list(spark: SparkSession, folder: str) -> DataFrame:
+    """``(key, value)``: records that name a source file and a key found together in the pair lines."""
+    pairs = records.load_pairs(read_table(spark, folder, "pair_lines", ["file_path", "line"]), on_error="drop", keep=("file_path",))
+    return answer_lookups(_records(spark, folder), pairs.select(base_name("file_path").alias("source"), F.col("k").alias("key")))
+
+
 def sort_points(spark: SparkSession, folder: str) -> DataFrame:
     """``(point_id, longitude, latitude, pos)`` in (longitude, latitude, point_id) order.
 
@@ -87,6 +102,11 @@ def lookup_job(spark: SparkSession, packed: str, out: str, key_text: str | None
     return found
 
 
+def lookup_list_job(spark: SparkSession, packed: str, requests: DataFrame, out: str, mode: str = "error") -> None:
+    """Search packed records for a whole list of ``(source, key)`` requests; write the matches as UTF-8 text."""
+    write_kv_text(answer_lookups(read_sequence_file(spark, packed), requests), out, ["key", "value"], mode)
+
+
 def key_length_histogram_job(records_df: DataFrame, out: str, total: int | None = None, mode: str = "error") -> DataFrame:
     """Write 'key_len<TAB>pct_label' lines in key-length order."""
     shares = stats.key_length_distribution(records_df, "key", total)
@@ -143,6 +163,11 @@ WHERE len(string_split(value, '#')) >= 3 AND string_split(value, '#')[3] = 'file
 
 SCAN_SEQUENCE_RECORDS_SQL = r"SELECT key, value FROM tagged_records"
 
+LOOKUP_REQUEST_LIST_SQL = (
+    r"""SELECT key, value FROM tagged_records
+WHERE (string_split(value, '#')[3], key) IN (SELECT (regexp_extract(file_path, '[^/]*$'), k) FROM (""" + PAIRS_SQL + "))"
+)
+
 # Adding 0.0 makes -0.0 sort equal to 0.0; NaN sorts after every number.
 SORT_POINTS_SQL = r"""
 SELECT point_id, longitude, latitude,

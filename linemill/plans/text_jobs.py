@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.operators import words
+from linemill.operators import word_index, words
+from linemill.session import stage_table
 from linemill.sources.lines import read_lines, read_table, tag_source_file
 from linemill.sources.sinks import write_kv_text
 
@@ -56,6 +57,24 @@ def top_words_per_file(spark: SparkSession, folder: str, n: int = 10) -> DataFra
     return words.top_words_per_source(lines, n)
 
 
+def word_count_by_file_top_share(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """``(source_file, tokens, top_tokens, share)``: how much of each file its ``n`` most frequent words make up."""
+    counts = stage_table(word_count_by_file(spark, folder), "file-word-counts")
+    top = words.top_n_per_group(counts, ["source_file"], [F.col("n").desc(), F.col("word")], n).groupBy("source_file").agg(F.sum("n").alias("top_tokens"))
+    joined = counts.groupBy("source_file").agg(F.sum("n").alias("tokens")).join(top, "source_file")
+    return joined.select("source_file", "tokens", "top_tokens", (F.col("top_tokens") / F.col("tokens")).alias("share"))
+
+
+def inverted_index(spark: SparkSession, folder: str) -> DataFrame:
+    """``(word, n_files, files, counts)``: the files that contain each word, most occurrences first."""
+    return word_index.posting_lists(word_index.postings(_lines(spark, folder, ("file_path", "line"))))
+
+
+def file_keywords(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """``(file_path, rank, word, n, score)``: the ``n`` words that set each file apart from the others."""
+    return word_index.file_keywords(_lines(spark, folder, ("file_path", "line")), n)
+
+
 def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
     """``(tokens, distinct_words)``: exact token total, estimated vocabulary size."""
     return words.token_summary(_lines(spark, folder))
@@ -99,6 +118,11 @@ def top_words_job(spark: SparkSession, inputs: str | Sequence[str], out: str, n:
     return top
 
 
+def inverted_index_job(spark: SparkSession, inputs: str | Sequence[str], out: str, shards: int = word_index.SHARDS, mode: str = "error") -> None:
+    """Index text files or folders for ``word_index.look_up``."""
+    word_index.write_index(word_index.postings(read_lines(spark, inputs, with_path=True)), out, shards, mode)
+
+
 # ------------------------------------- expected results as DuckDB SQL
 
 # Token occurrences of every stored line; separators are space, tab, LF, CR, FF.
@@ -138,4 +162,29 @@ TOP_WORDS_PER_FILE_SQL = (
     + ")) WHERE rank <= 10"
 )
 
+WORD_COUNT_BY_FILE_TOP_SHARE_SQL = (
+    r"""SELECT source_file, CAST(sum(n) AS BIGINT) AS tokens, CAST(sum(n) FILTER (WHERE place <= 10) AS BIGINT) AS top_tokens,
+       sum(n) FILTER (WHERE place <= 10) / sum(n) AS share
+FROM (SELECT source_file, n, row_number() OVER (PARTITION BY source_file ORDER BY n DESC) AS place FROM ("""
+    + WORD_COUNT_BY_FILE_SQL
+    + ")) GROUP BY source_file"
+)
+
+POSTINGS_SQL = r"SELECT word, file_path, count(*) AS n FROM (" + TOKENS_SQL + ") GROUP BY word, file_path"
+
+INVERTED_INDEX_SQL = (
+    r"""SELECT word, count(*) AS n_files, list(file_path ORDER BY n DESC, file_path) AS files,
+       list(n ORDER BY n DESC, file_path) AS counts FROM ("""
+    + POSTINGS_SQL
+    + ") GROUP BY word"
+)
+
+FILE_KEYWORDS_SQL = (
+    r"WITH p AS (" + POSTINGS_SQL + r"""), s AS (
+  SELECT file_path, word, n, round(n * ln((SELECT count(DISTINCT file_path) FROM p)::DOUBLE / count(*) OVER (PARTITION BY word)), 6) AS score FROM p)
+SELECT file_path, CAST(place AS INTEGER) AS rank, word, n, score
+FROM (SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY score DESC, word) AS place FROM s) WHERE place <= 10
+"""
+)
+
 STREAMING_WORD_COUNT_SQL = WORD_COUNT_SQL

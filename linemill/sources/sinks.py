@@ -12,8 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linemill.session import by_range
-from linemill.sources.sequence import write_sequence_file
+from linemill.session import by_range, stage_table
+from linemill.sources.sequence import path_exists, write_sequence_file
 
 
 def text_line(cols: Sequence[str | Column], sep: str = "\t") -> Column:
@@ -62,22 +62,26 @@ def write_multi_format(df: DataFrame, base: str, sinks: Mapping[str, str], cols:
                        mode: str = "error") -> dict[str, str]:
     """Write the same rows to several named sinks under ``base``.
 
-    ``sinks`` maps a sink name to 'text', 'sequence' or 'by_column'. The input
-    is persisted once so every sink reads the same computed rows; the writes
-    are separate jobs. Returns the path of every sink.
+    ``sinks`` maps a sink name to 'text', 'sequence' or 'by_column'. The rows
+    are computed and stored once, so every sink gets the same ones even if
+    executors are lost; the writes are separate jobs. All sinks are checked
+    before the first one is written, so a call that can't succeed changes
+    nothing: packed records, for example, can't replace existing ones. Returns
+    the path of every sink.
     """
     paths = {name: f"{base.rstrip('/')}/{name}" for name in sinks}
-    cached = df.persist()
-    try:
-        for name, kind in sinks.items():
-            if kind == "text":
-                write_kv_text(cached, paths[name], cols, mode)
-            elif kind == "sequence":
-                write_sequence_file(cached, paths[name], cols[0], cols[1], mode)
-            elif kind == "by_column":
-                write_by_column(cached, paths[name], by_col or cols[0], cols, mode)
-            else:
-                raise ValueError(f"unknown sink kind {kind!r}")
-    finally:
-        cached.unpersist()
+    spark = df.sparkSession
+    for name, kind in sinks.items():
+        if kind not in ("text", "sequence", "by_column"):
+            raise ValueError(f"unknown sink kind {kind!r}")
+        if path_exists(spark, paths[name]) and (mode in ("error", "errorifexists") or (kind == "sequence" and mode != "ignore")):
+            raise FileExistsError(f"output path {paths[name]} already exists")
+    rows = stage_table(df, "sink-rows")
+    for name, kind in sinks.items():
+        if kind == "text":
+            write_kv_text(rows, paths[name], cols, mode)
+        elif kind == "sequence":
+            write_sequence_file(rows, paths[name], cols[0], cols[1], "error" if mode == "overwrite" else mode)
+        else:
+            write_by_column(rows, paths[name], by_col or cols[0], cols, mode)
     return paths

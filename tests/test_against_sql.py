@@ -52,11 +52,19 @@ CASES = [
     (file_jobs.small_file_sizes, file_jobs.SMALL_FILE_SIZES_SQL),
     (contact_jobs.city_contact_counts, contact_jobs.CITY_CONTACT_COUNTS_SQL),
     (join_jobs.address_replacements, join_jobs.ADDRESS_REPLACEMENTS_SQL),
+    (text_jobs.word_count_by_file_top_share, text_jobs.WORD_COUNT_BY_FILE_TOP_SHARE_SQL),
+    (text_jobs.inverted_index, text_jobs.INVERTED_INDEX_SQL),
+    (text_jobs.file_keywords, text_jobs.FILE_KEYWORDS_SQL),
+    (number_jobs.number_percentiles_by_file, number_jobs.NUMBER_PERCENTILES_BY_FILE_SQL),
+    (pair_jobs.generated_sort_check, pair_jobs.GENERATED_SORT_CHECK_SQL),
+    (pair_jobs.pack_tagged_records, pair_jobs.PACK_TAGGED_RECORDS_SQL),
+    (record_jobs.lookup_request_list, record_jobs.LOOKUP_REQUEST_LIST_SQL),
+    (join_jobs.factory_address_coverage, join_jobs.FACTORY_ADDRESS_COVERAGE_SQL),
     (record_jobs.key_length_histogram_fixed_total, record_jobs.KEY_LENGTH_HISTOGRAM_FIXED_TOTAL_SQL),
 ]
 
 TABLES = ["doc_lines", "number_lines", "pair_lines", "tagged_records", "contact_lines", "factory_lines",
-          "address_lines", "small_files", "geo_points"]
+          "address_lines", "small_files", "geo_points", "generated_pair_lines"]
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -77,7 +85,7 @@ def duck(folder):
 
 
 def _norm(row):
-    return tuple("NaN" if isinstance(x, float) and math.isnan(x) else (round(x, 9) if isinstance(x, float) else x) for x in row)
+    return tuple(tuple(x) if isinstance(x, list) else "NaN" if isinstance(x, float) and math.isnan(x) else (round(x, 9) if isinstance(x, float) else x) for x in row)
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])

@@ -41,7 +41,8 @@ def test_secondary_sort_and_sampled_shards(spark, tmp_path):
     lines = _text(tmp_path / "shards").splitlines()
     keys = [tuple(int(x) for x in line.split("\t")) for line in lines]
     assert keys == sorted(tuple(r) for r in pairs.collect())
-    assert len(list((tmp_path / "shards").glob("part-*"))) <= 5
+    folders = sorted(p.name for p in (tmp_path / "shards").glob("bucket=*"))
+    assert folders == [f"bucket={i}" for i in range(5)]
 
 
 def test_record_report_jobs(spark, tmp_path):
