@@ -56,23 +56,30 @@ def find_licenses(docs: DataFrame, phrases=PHRASES, notices=NOTICES) -> DataFram
     texts have no words and no spans.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("row"), letter_words(F.col("text")).alias("words"))
+    # Runs that are in no template go first; the others take their own words along, not the whole text.
+    templates = template_grams(docs.sparkSession, phrases, notices)
+    known = [row["gram"] for row in templates.select("gram").distinct().collect()]  # as many as the templates have words
+    runs = F.filter(F.transform(gram_hashes(F.col("words"), GRAM), lambda gram, pos: F.struct(pos.alias("pos"), gram.alias("gram"))), lambda run: run["gram"].isin(known))
+    placed = F.transform("runs", lambda run: F.struct(run["pos"].alias("pos"), run["gram"].alias("gram"), F.slice("words", run["pos"] + 1, GRAM).alias("own")))
     # A last entry without hash stands for the document itself, so that those without any match stay.
-    grams = rows.select("doc_id", "row", "words", F.posexplode_outer(F.concat(gram_hashes(F.col("words"), GRAM), F.array(F.lit(None).cast("long")))).alias("pos", "gram"))
+    last = F.array(F.struct(F.lit(None).cast("int").alias("pos"), F.lit(None).cast("long").alias("gram"), F.lit(None).cast("array<string>").alias("own")))
+    grams = rows.select("doc_id", "row", "words", runs.alias("runs")).select("doc_id", "row", F.size("words").alias("n_words"), F.explode_outer(F.concat(placed, last)).alias("run"))
+    grams = grams.select("doc_id", "row", "n_words", "run.*")
     hits = (
-        grams.join(template_grams(docs.sparkSession, phrases, notices), "gram", "left")
-        .where(F.col("gram").isNull() | (F.slice("words", F.col("pos") + 1, GRAM) == F.col("t_words")))
-        .select("doc_id", "row", F.size("words").alias("n_words"), "template", "label", "exact", "runs", "pos", (F.col("pos") - F.col("t_pos")).alias("diagonal"))
+        grams.join(templates, "gram", "left")
+        .where(F.col("gram").isNull() | (F.col("own") == F.col("t_words")))
+        .select("doc_id", "row", "n_words", "template", "label", "exact", "runs", "pos", "t_pos", (F.col("pos") - F.col("t_pos")).alias("diagonal"))
         .repartition("row")
     )
     diagonals = hits.groupBy("row", "doc_id", "n_words", "template", "label", "exact", "runs", "diagonal").agg(
-        F.count("template").alias("votes"), F.min("pos").alias("start"), (F.max("pos") + GRAM).alias("end"))
+        F.collect_set("t_pos").alias("votes"), F.min("pos").alias("start"), (F.max("pos") + GRAM).alias("end"))
     by_diagonal = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(by_diagonal) > DRIFT), F.lit(True))
     merged = (
         diagonals.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(by_diagonal))
         .groupBy("row", "doc_id", "n_words", "template", "label", "exact", "runs", "span")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("votes").alias("votes"))
-        .withColumn("score", F.least(F.lit(1.0), F.col("votes") / F.col("runs")))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.flatten(F.collect_list("votes")).alias("votes"))
+        .withColumn("score", F.size(F.array_distinct("votes")) / F.col("runs"))  # a repeated phrase is no more of the template
     )
     enough = F.col("score") >= F.when(F.col("exact") | (F.col("runs") < 10), 1.0).otherwise(MIN_SHARE)
     found = F.when(F.col("template").isNotNull() & enough, F.struct("start", "end", "label", "exact", "score"))

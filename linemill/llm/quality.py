@@ -146,7 +146,9 @@ def plan_cascade(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_docs:
                 rejected = int(rule.rejects(texts).sum())
                 yield pa.RecordBatch.from_pydict({"rule": [i], "seconds": [time.thread_time() - began], "rejected": [rejected]})
 
-    sample = docs.select("text").limit(sample_docs)
+    # Thinned out before the limit, of which every partition would else send its own share.
+    share = min(1.0, 2 * sample_docs / max(1, docs.count()))
+    sample = docs.select("text").sample(share, seed=1).limit(sample_docs)
     seen = sample.mapInArrow(measure, "rule long, seconds double, rejected long").groupBy("rule").agg(F.sum("seconds"), F.sum("rejected"))
     worth = {i: rejected / max(seconds, 1e-9) for i, seconds, rejected in seen.collect()}
     return tuple(rules[i] for i in sorted(range(len(rules)), key=lambda i: -worth.get(i, 0.0)))

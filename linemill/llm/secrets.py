@@ -92,12 +92,21 @@ def scan_new(docs: DataFrame, ledger: DataFrame | None = None, rules: tuple[Rule
     return placed.groupBy("blob").agg(F.first("rules").alias("rules"), F.sort_array(F.collect_list(F.when(F.col("keep"), F.struct("start", "rank", "kind", "end")))).alias("findings"))
 
 
-def findings_by_document(docs: DataFrame, ledger: DataFrame) -> DataFrame:
-    """``docs`` with ``findings``, those of all ledger rows for the document's content; empty if there are none."""
-    found = ledger.where(F.size("findings") > 0).select("blob", F.explode("findings").alias("f")).groupBy("blob").agg(F.sort_array(F.collect_set("f")).alias("findings"))
+def current_findings(ledger: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """``_blob`` and ``f``, one finding per row, of the versions that the rules have now; those of replaced versions don't count."""
+    valid = reduce(lambda rest, rule: rest | ((F.col("f.kind") == rule.kind) & F.array_contains("rules", rule.version)), rules, F.lit(False))
+    return ledger.where(F.size("findings") > 0).select(F.col("blob").alias("_blob"), "rules", F.explode("findings").alias("f")).where(valid).select("_blob", "f")
+
+
+def findings_by_document(docs: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """``docs`` with ``findings``, those of all ledger rows for the document's content; empty if there are none.
+
+    A table without ``text``, such as a list of paths, names the content in its column ``blob``.
+    """
+    found = current_findings(ledger, rules).groupBy("_blob").agg(F.sort_array(F.collect_set("f")).alias("findings"))
     none = F.array().cast(found.schema["findings"].dataType)
-    docs = docs.drop("findings", "blob").withColumn("blob", blob_id(F.col("text")) if "text" in docs.columns else F.col("blob"))
-    return docs.join(found, "blob", "left").withColumn("findings", F.coalesce("findings", none)).drop("blob")
+    docs = docs.drop("findings").withColumn("_blob", blob_id(F.col("text")) if "text" in docs.columns else F.col("blob"))
+    return docs.join(found, "_blob", "left").withColumn("findings", F.coalesce("findings", none)).drop("_blob")
 
 
 def secret_report(docs: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
@@ -113,5 +122,5 @@ def secret_report(docs: DataFrame, ledger: DataFrame | None = None) -> DataFrame
 def without_secrets(docs: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
     """The rows of ``docs`` whose text holds no secret, columns unchanged."""
     new = scan_new(docs, ledger)
-    found = (new if ledger is None else ledger.unionByName(new)).where(F.size("findings") > 0).select(F.col("blob").alias("_blob")).distinct()
+    found = current_findings(new if ledger is None else ledger.unionByName(new)).select("_blob").distinct()
     return docs.join(found, blob_id(docs["text"]) == found["_blob"], "left_anti")
