@@ -8,7 +8,7 @@ over a fixed number of output files per directory.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemill.functions import body_lines
@@ -36,11 +36,11 @@ def ordered_dir_lines(files: DataFrame, dir_col: str = "dir", name_col: str = "f
     return with_positions(lines, [name_col, "line_no"], group_cols=[dir_col])
 
 
-def chunk_of(pos_col: str, count_col: str, num_files: int):
+def chunk_of(pos_col: str, count_col: str, num_files: Column):
     """0-based output file of a line: equal consecutive slices of the directory."""
-    return F.floor((F.col(pos_col) - 1) * F.lit(num_files) / F.greatest(F.col(count_col), F.lit(1))).cast("int")
+    return F.floor((F.col(pos_col) - 1) * num_files / F.greatest(F.col(count_col), F.lit(1))).cast("int")
 
 
-def spread_chunk(num_files: int, *cols: str):
+def spread_chunk(num_files: Column, *cols: str):
     """An output file for order-free compaction, spread by a hash of the row."""
-    return F.pmod(F.xxhash64(*cols), F.lit(num_files)).cast("int")
+    return F.pmod(F.xxhash64(*cols), num_files).cast("int")

@@ -124,13 +124,16 @@ def grouped_sorted_list(df: DataFrame, group: str = "v", value: str = "k", sep:
     """Per group, every value in ascending numeric order, joined by ``sep``.
 
     Rows are first counted per (group, value), so the shuffle and the sort see
-    one row per distinct pair however often it repeats; the joined text then
-    repeats each value by its count.
+    one row per distinct pair however often it repeats. Range partitions then
+    each turn their part of a group into text, values repeated by their counts,
+    so many tasks sort a long list and the last one only joins their pieces.
     """
-    counted = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    listed = counted.groupBy(group).agg(F.sort_array(F.collect_list(F.struct(value, "_c"))).alias("_items"))
+    counted = by_range(df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c")), [F.col(group), F.col(value)])
+    pieces = counted.withColumn("_part", F.spark_partition_id()).groupBy(group, "_part").agg(F.sort_array(F.collect_list(F.struct(value, "_c"))).alias("_items"))
     expanded = F.flatten(F.transform(F.col("_items"), lambda s: F.array_repeat(s[value].cast("string"), s["_c"].cast("int"))))
-    return listed.select(group, F.array_join(expanded, sep).alias("items"))
+    texts = pieces.select(group, F.struct("_part", F.array_join(expanded, sep).alias("text")).alias("_piece"))
+    joined = texts.groupBy(group).agg(F.sort_array(F.collect_list("_piece")).alias("_pieces"))
+    return joined.select(group, F.array_join(F.col("_pieces.text"), sep).alias("items"))
 
 
 def grouped_sorted_rows(df: DataFrame, group: str = "v", value: str = "k", partitions: int | None = None) -> DataFrame:

@@ -10,7 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linemill.functions import apply_on_error, drop_final_cr, evaluate_once
 from linemill.operators import records
+from linemill.operators.components import connected_components
+from linemill.operators.ordering import with_positions
+from linemill.session import stage_table
 from linemill.sources.lines import read_table
 from linemill.sources.sinks import write_multi_format
 
@@ -38,6 +42,36 @@ def city_contact_counts(spark: SparkSession, folder: str, on_error: str = "drop"
     return projected.groupBy("city").agg(F.count(F.lit(1)).alias("n"))
 
 
+def group_contacts(lines: DataFrame, line_col: str = "line", on_error: str = "fail") -> DataFrame:
+    """``(name, city, tel, group_size, group_first)`` for each distinct contact.
+
+    Contacts with the same telephone number, or the same name and city, belong
+    together, directly or through others. Each is linked only to the first one
+    with its number or name, so a number shared by many costs a link for each.
+    """
+    parts = evaluate_once(lines, [line_col], {"_p": F.split(drop_final_cr(F.coalesce(F.col(line_col), F.lit(""))), ",")})
+    valid = apply_on_error(parts, F.size("_p") < 5, on_error, "contact line", F.col(line_col))
+    contacts = valid.select(*(F.get("_p", F.lit(i)).alias(c) for c, i in (("name", 1), ("city", 3), ("tel", 4)))).distinct()
+    text = F.concat_ws(",", "name", "city", "tel")
+    # Fields can't hold a comma, so the texts are distinct, and the smallest number of a group is its first text.
+    contacts = stage_table(with_positions(contacts.withColumn("text", text), ["text"], name="id"), "contacts")
+    keys = [(F.col("tel").rlike("[0-9]"), ["tel"]), ((F.col("name") != "") & (F.col("city") != ""), ["name", "city"])]
+    links = None
+    for usable, columns in keys:
+        some = contacts.where(usable)
+        found = some.join(some.groupBy(*columns).agg(F.min("id").alias("b")), columns).where("id != b").select(F.col("id").alias("a"), "b")
+        links = found if links is None else links.unionByName(found)
+    groups = connected_components(links).toDF("id", "group")
+    member = contacts.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    sizes = member.groupBy("group").agg(F.count(F.lit(1)).alias("group_size"), F.min("text").alias("group_first"))
+    return member.join(sizes, "group").select("name", "city", "tel", "group_size", "group_first")
+
+
+def contact_groups(spark: SparkSession, folder: str, on_error: str = "drop") -> DataFrame:
+    """Contacts with the size and first member of the group they belong to."""
+    return group_contacts(read_table(spark, folder, CONTACT_TABLE, ["line"]), on_error=on_error)
+
+
 def contacts_by_city_job(lines: DataFrame, base: str, on_error: str = "fail", mode: str = "error") -> dict[str, str]:
     """Write 'city<TAB>value' records to every sink in ``CONTACT_SINKS`` under ``base``."""
     projected = records.project_contacts(lines, on_error=on_error)

@@ -68,30 +68,40 @@ def _write_chunks(lines: DataFrame, out: str, compression: str | None, mode: str
     write_kv_text(ordered, out, ["line"], mode, compression=compression, partition_by=["dir", "chunk"])
 
 
+def files_needed(num_files: int, target_bytes: int | None):
+    """Output files of a directory: ``num_files``, or as many as its text fills at ``target_bytes`` each."""
+    size = F.sum(F.octet_length("body"))
+    wanted = F.greatest(F.ceil(size / F.lit(target_bytes)), F.lit(1)) if target_bytes else F.first(F.lit(num_files))
+    return wanted.cast("bigint").alias("_files")
+
+
 def merge_small_files_job(files: DataFrame, out: str, num_files: int = 4, compression: str | None = None,
-                          mode: str = "error") -> DataFrame:
+                          mode: str = "error", target_bytes: int | None = None) -> DataFrame:
     """Compact each directory into ``num_files`` LF-terminated text files, in order.
 
     A directory's lines are cut into ``num_files`` consecutive slices of equal
     size (fewer lines than files leaves some slices empty, and those write no
-    file). ``compression="gzip"`` writes a gzip archive instead.
+    file). With ``target_bytes`` each directory gets as many files as its size
+    asks for instead. ``compression="gzip"`` writes a gzip archive.
     """
     lines = compaction.ordered_dir_lines(files)
-    totals = files.groupBy("dir").agg(F.sum(F.size(body_lines(F.col("body")))).alias("_lines"))
+    totals = files.groupBy("dir").agg(F.sum(F.size(body_lines(F.col("body")))).alias("_lines"), files_needed(num_files, target_bytes))
     sized = sized_broadcast_join(lines, totals, "dir")
-    sliced = sized.withColumn("_chunk", compaction.chunk_of("pos", "_lines", num_files)).withColumn("_order", F.col("pos"))
+    sliced = sized.withColumn("_chunk", compaction.chunk_of("pos", "_lines", F.col("_files"))).withColumn("_order", F.col("pos"))
     _write_chunks(sliced, out, compression, mode)
     return lines
 
 
-def compact_unordered_job(files: DataFrame, out: str, num_files: int = 4, mode: str = "error") -> DataFrame:
-    """Compact each directory into at most ``num_files`` files, lines in any order.
+def compact_unordered_job(files: DataFrame, out: str, num_files: int = 4, mode: str = "error",
+                          target_bytes: int | None = None) -> DataFrame:
+    """Compact each directory into at most ``num_files`` files, or files of about ``target_bytes``, lines in any order.
 
     Lines are spread over the files by a hash of their origin, so no sort and
     no per-directory numbering is needed.
     """
     lines = compaction.file_lines(files)
-    spread = lines.withColumn("_chunk", compaction.spread_chunk(num_files, "file_name", "line_no")).withColumn(
+    sized = sized_broadcast_join(lines, files.groupBy("dir").agg(files_needed(num_files, target_bytes)), "dir")
+    spread = sized.withColumn("_chunk", compaction.spread_chunk(F.col("_files"), "file_name", "line_no")).withColumn(
         "_order", F.lit(0)
     )
     _write_chunks(spread, out, None, mode)
@@ -99,12 +109,15 @@ def compact_unordered_job(files: DataFrame, out: str, num_files: int = 4, mode:
 
 
 def compact_files(spark: SparkSession, paths: str | list[str], out: str, num_files: int = 4, keep_order: bool = True,
-                  compression: str | None = None, mode: str = "error") -> DataFrame:
-    """Compact the files of one or more folders: ordered (name, then line order) or not."""
+                  compression: str | None = None, mode: str = "error", target_bytes: int | None = None) -> DataFrame:
+    """Compact the files of one or more folders: ordered (name, then line order) or not.
+
+    Each folder gives ``num_files`` files, or files of about ``target_bytes`` if that is set.
+    """
     files = read_small_files(spark, paths)
     if keep_order:
-        return merge_small_files_job(files, out, num_files, compression, mode)
-    return compact_unordered_job(files, out, num_files, mode)
+        return merge_small_files_job(files, out, num_files, compression, mode, target_bytes)
+    return compact_unordered_job(files, out, num_files, mode, target_bytes)
 
 
 def compact_gzip(spark: SparkSession, paths: str | list[str], out: str, num_files: int = 4, mode: str = "error") -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.operators import joins, records
+from linemill.operators import joins, records, spelling
 from linemill.sources.lines import read_table
 from linemill.sources.sinks import write_single_text_file
 
@@ -102,6 +102,11 @@ def factory_address_coverage(spark: SparkSession, folder: str, on_error: str = "
     return id_coverage(_facts(spark, folder, ("line",)), read_table(spark, folder, DIM_TABLE, ["line_no", "line"]), on_error)
 
 
+def factory_name_corrections(spark: SparkSession, folder: str, on_error: str = "drop") -> DataFrame:
+    """``(name, n, suggestion, suggestion_n)``: for names that look misspelled, the most frequent name a character away."""
+    return spelling.corrections(records.extract_trailing_key(_facts(spark, folder, ("line",)), on_error=on_error, keep=()))
+
+
 def factory_address_report_job(facts: DataFrame, dim: DataFrame, out: str, on_error: str = "fail",
                                mode: str = "error") -> DataFrame:
     """Write the report as one text file: header first, then lines in order."""

@@ -15,10 +15,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linemill.functions import parse_long, strip_controls
+from linemill.functions.dates import utc_day
 from linemill.operators import records, stats
 from linemill.operators.percentiles import exact_percentiles
 from linemill.operators.words import with_source_file
-from linemill.session import scratch_path
+from linemill.session import by_range, scratch_path, stage_table
 from linemill.sources.lines import read_lines, read_table
 from linemill.sources.sinks import write_kv_text, write_single_text_file
 
@@ -56,6 +58,34 @@ def number_percentiles_by_file(spark: SparkSession, folder: str, on_error: str =
     return exact_percentiles(values, "source_file")
 
 
+def sorted_deliveries(lines: DataFrame) -> DataFrame:
+    """``(day, file_path, line_no, line, kind, value)``: each line once, on the UTC day it first arrived.
+
+    Rows with the same path and line number are copies. ``kind`` is 'blank', 'loaded' or 'malformed'.
+    """
+    once = lines.groupBy("file_path", "line_no").agg(F.min(F.struct("ingested_at", "line")).alias("row"))
+    text, value = strip_controls("line"), parse_long(strip_controls("line"))
+    kind = F.when(text == "", "blank").when(value.isNotNull(), "loaded").otherwise("malformed")
+    return once.select(utc_day("row.ingested_at").alias("day"), "file_path", "line_no", F.col("row.line").alias("line")).withColumn("kind", kind).withColumn("value", value)
+
+
+def daily_balance(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """``(day, delivered, repeated, blank, malformed, loaded, total)``; delivered rows are repeated, blank, malformed or loaded."""
+    arrived = lines.groupBy(utc_day("ingested_at").alias("day")).agg(F.count(F.lit(1)).alias("delivered"))
+    kinds = ("blank", "malformed", "loaded")
+    counts = deliveries.groupBy("day").agg(*(F.count_if(F.col("kind") == k).alias(k) for k in kinds), F.sum(F.col("value").cast("decimal(38,0)")).alias("total"))
+    zero = {k: F.coalesce(F.col(k), F.lit(0)).cast("bigint") for k in kinds}
+    both = arrived.join(counts, "day", "left")
+    return both.select("day", "delivered", (F.col("delivered") - sum(zero.values())).alias("repeated"), *(c.alias(k) for k, c in zero.items()),
+                       F.coalesce("total", F.lit(0)).cast("decimal(38,0)").alias("total"))
+
+
+def number_daily_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The balance of each day of delivered number lines."""
+    lines = read_table(spark, folder, NUMBER_TABLE, ["file_path", "line_no", "line", "ingested_at"])
+    return daily_balance(lines, sorted_deliveries(lines))
+
+
 def stats_report(spark: SparkSession, folder: str, on_error: str = "drop") -> DataFrame:
     """``(source_file, metric, label, value)``: one row per file and metric."""
     return stats.stats_report(number_stats_by_file(spark, folder, on_error), source_col="source_file")
@@ -112,6 +142,19 @@ def chained_mean_job(spark: SparkSession, lines: DataFrame, base: str, line_col:
     return mean
 
 
+def daily_load_job(lines: DataFrame, out: str, quarantine: str) -> DataFrame:
+    """Load values to ``out`` and malformed lines, as stored, to ``quarantine``, both Parquet tables by day; returns the balance.
+
+    The days of this delivery replace what the tables had for them, so running
+    again leaves the same tables; other days stay.
+    """
+    deliveries = stage_table(sorted_deliveries(lines), "deliveries")
+    for kind, path, columns in (("loaded", out, ["file_path", "line_no", "value"]), ("malformed", quarantine, ["file_path", "line_no", "line"])):
+        rows = deliveries.where(F.col("kind") == kind).select("day", *columns)
+        by_range(rows, ["day", "file_path", "line_no"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    return daily_balance(lines, deliveries)
+
+
 def number_stats_job(spark: SparkSession, inputs: str | Sequence[str], out: str, on_error: str = "fail",
                      mode: str = "error") -> DataFrame:
     """Global statistics of number files, written as 'max|min|avg|sum<TAB>value' lines."""
@@ -180,6 +223,16 @@ FROM (SELECT source_file, value, row_number() OVER (PARTITION BY source_file ORD
     + "))) GROUP BY source_file"
 )
 
+NUMBER_DAILY_LOAD_SQL = r"""
+WITH p AS (SELECT file_path, line_no, ingested_at, s = '' AS blank, CASE WHEN regexp_full_match(s, '[+-]?[0-9]+') THEN TRY_CAST(s AS BIGINT) END AS value
+           FROM (SELECT *, regexp_replace(line, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS s FROM number_lines)),
+  q AS (SELECT CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) AS day, blank, value, row_number() OVER (PARTITION BY file_path, line_no ORDER BY ingested_at) AS copy FROM p)
+SELECT day, count(*) AS delivered, count(*) FILTER (WHERE copy > 1) AS repeated, count(*) FILTER (WHERE copy = 1 AND blank) AS blank,
+       count(*) FILTER (WHERE copy = 1 AND NOT blank AND value IS NULL) AS malformed, count(*) FILTER (WHERE copy = 1 AND value IS NOT NULL) AS loaded,
+       CAST(coalesce(sum(value) FILTER (WHERE copy = 1), 0) AS DECIMAL(38,0)) AS total
+FROM q GROUP BY day
+"""
+
 STATS_REPORT_SQL = (
     r"""SELECT source_file, metric, concat(source_file, '-', metric) AS label, value FROM ("""
     + NUMBER_STATS_BY_FILE_SQL

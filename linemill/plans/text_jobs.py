@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.operators import word_index, words
+from linemill.operators import word_index, word_statistics, words
 from linemill.session import stage_table
 from linemill.sources.lines import read_lines, read_table, tag_source_file
 from linemill.sources.sinks import write_kv_text
@@ -75,6 +75,16 @@ def file_keywords(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     return word_index.file_keywords(_lines(spark, folder, ("file_path", "line")), n)
 
 
+def trending_words(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """``(day, rank, word, n, prev_n, rise)``: per day the ``n`` words whose share rose most since the day before."""
+    return word_statistics.trending_words(_lines(spark, folder, ("ingested_at", "line")), n)
+
+
+def word_collocations(spark: SparkSession, folder: str, limit: int = 1000) -> DataFrame:
+    """``(rank, first, second, n, score)``: the pairs of neighbouring words that are least likely by chance."""
+    return word_statistics.collocations(_lines(spark, folder), limit)
+
+
 def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
     """``(tokens, distinct_words)``: exact token total, estimated vocabulary size."""
     return words.token_summary(_lines(spark, folder))
@@ -187,4 +197,29 @@ FROM (SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY score DESC, w
 """
 )
 
+TRENDING_WORDS_SQL = r"""
+WITH c AS (SELECT CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) AS day, word, count(*) AS n
+           FROM (SELECT ingested_at, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM doc_lines) GROUP BY 1, 2),
+     d AS (SELECT day, CAST(sum(n) AS BIGINT) AS total, lag(CAST(sum(n) AS BIGINT)) OVER (ORDER BY day) AS prev_total, lag(day) OVER (ORDER BY day) AS prev_day FROM c GROUP BY day),
+     r AS (SELECT c.day, c.word, c.n, coalesce(p.n, 0) AS prev_n, total, prev_total FROM c JOIN d ON c.day = d.day AND prev_day IS NOT NULL
+           LEFT JOIN c p ON p.day = d.prev_day AND p.word = c.word)
+SELECT day, CAST(place AS INTEGER) AS rank, word, n, prev_n, n / total - prev_n / prev_total AS rise
+FROM (SELECT *, row_number() OVER (PARTITION BY day ORDER BY n * prev_total - prev_n * total DESC, word) AS place
+      FROM r WHERE n * prev_total > prev_n * total) WHERE place <= 10
+"""
+
+WORD_COLLOCATIONS_SQL = r"""
+WITH t AS (SELECT regexp_extract_all(line, '[^ \t\n\r\f]+') AS w FROM doc_lines),
+     p AS (SELECT a AS first, b AS second, count(*) AS n
+           FROM (SELECT unnest(w[1:len(w) - 1]) AS a, unnest(w[2:len(w)]) AS b FROM t WHERE len(w) > 1) GROUP BY 1, 2),
+     s AS (SELECT first, second, n, CAST(sum(n) OVER (PARTITION BY first) AS DOUBLE) AS r, CAST(sum(n) OVER (PARTITION BY second) AS DOUBLE) AS c,
+                  CAST(sum(n) OVER () AS DOUBLE) AS t FROM p),
+     g AS (SELECT first, second, n, round(2 * (n * ln(n / (r * c / t)) + CASE WHEN r > n THEN (r - n) * ln((r - n) / (r * (t - c) / t)) ELSE 0 END
+                  + CASE WHEN c > n THEN (c - n) * ln((c - n) / ((t - r) * c / t)) ELSE 0 END
+                  + CASE WHEN t - r - c + n > 0 THEN (t - r - c + n) * ln((t - r - c + n) / ((t - r) * (t - c) / t)) ELSE 0 END), 3) AS score
+           FROM s WHERE n * t > r * c)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, first, second) AS INTEGER) AS rank, first, second, n, score
+FROM g ORDER BY score DESC, first, second LIMIT 1000
+"""
+
 STREAMING_WORD_COUNT_SQL = WORD_COUNT_SQL

@@ -86,17 +86,17 @@ def _read_hidden_files(spark: SparkSession, files: Sequence[str]) -> DataFrame:
 def read_small_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """``(dir, file_name, body)``: one row per non-empty file directly inside the given folders.
 
-    Each file is read whole by one task. Spark's scans skip names starting
-    with '_' or '.', even when named explicitly, so tasks read those through
-    Arrow's file systems; a store that Arrow can't open fails the job. Empty
-    files give no row, which changes nothing downstream because an empty file
-    has no lines.
+    Each file is read whole by one task, and Spark lists the folders, in tasks
+    if there are many. Its scans skip names starting with '_' or '.'; those are
+    listed apart, and tasks read them through Arrow's file systems; a store
+    that Arrow can't open fails the job. Empty files give no row, which changes
+    nothing downstream because an empty file has no lines.
     """
-    from linemill.sources.sequence import list_files
+    from linemill.sources.sequence import hidden_files
 
-    files = list_files(spark, [paths] if isinstance(paths, str) else list(paths))
-    hidden = [f for f in files if f.rpartition("/")[2].startswith(("_", "."))]
-    seen = sorted(set(files).difference(hidden))
+    folders = [paths] if isinstance(paths, str) else list(paths)
+    hidden = hidden_files(spark, folders)
+    seen = [folder for folder in folders if folder not in hidden]
     if not seen:
         return _read_hidden_files(spark, hidden)
     raw = spark.read.schema(LINE_SCHEMA).text(seen, wholetext=True)

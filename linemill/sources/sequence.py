@@ -63,16 +63,18 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(found)
 
 
-def list_files(spark: SparkSession, folders: list[str]) -> list[str]:
-    """Every file directly inside the given folders (or the paths themselves if files)."""
+def hidden_files(spark: SparkSession, folders: list[str]) -> list[str]:
+    """Files directly inside the given folders, or among them, whose names start with '_' or '.', which Spark's scans skip."""
     jvm, conf = _hadoop(spark)
     found: list[str] = []
     for folder in folders:
         root = jvm.org.apache.hadoop.fs.Path(folder)
         fs = root.getFileSystem(conf)
-        for status in fs.listStatus(root):
-            if status.isFile():
-                found.append(status.getPath().toString())
+        if root.getName()[:1] in ("_", ".") and fs.exists(root) and fs.getFileStatus(root).isFile():
+            found.append(folder)
+            continue
+        pattern = jvm.org.apache.hadoop.fs.Path(root, "[_.]*")
+        found += [status.getPath().toString() for status in fs.globStatus(pattern) or [] if status.isFile()]
     return sorted(found)
 
 

@@ -56,6 +56,9 @@ CASES = [
     (text_jobs.inverted_index, text_jobs.INVERTED_INDEX_SQL),
     (text_jobs.file_keywords, text_jobs.FILE_KEYWORDS_SQL),
     (number_jobs.number_percentiles_by_file, number_jobs.NUMBER_PERCENTILES_BY_FILE_SQL),
+    (number_jobs.number_daily_load, number_jobs.NUMBER_DAILY_LOAD_SQL),
+    (text_jobs.trending_words, text_jobs.TRENDING_WORDS_SQL),
+    (text_jobs.word_collocations, text_jobs.WORD_COLLOCATIONS_SQL),
     (pair_jobs.generated_sort_check, pair_jobs.GENERATED_SORT_CHECK_SQL),
     (pair_jobs.pack_tagged_records, pair_jobs.PACK_TAGGED_RECORDS_SQL),
     (record_jobs.lookup_request_list, record_jobs.LOOKUP_REQUEST_LIST_SQL),
