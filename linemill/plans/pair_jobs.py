@@ -117,7 +117,7 @@ def pack_tagged_job(lines: DataFrame, out: str, on_error: str = "fail", mode: st
 def checked_sort_job(lines: DataFrame, out: str, bounds: Sequence[int] = ordering.FIXED_BOUNDS, on_error: str = "fail",
                      mode: str = "error") -> sort_check.SortReport:
     """Sort 'k,v' lines into fixed-bound shards, then fail unless these hold every pair, in order."""
-    pairs = records.load_pairs(lines, on_error=on_error, keep=())
+    pairs = stage_table(records.load_pairs(lines, on_error=on_error, keep=()), "parsed-pairs")  # read by the range sample, the sort and the check
     sort_fixed_ranges_job(pairs, out, bounds, mode)
     return sort_check.check_shards(lines.sparkSession, out, sort_check.fingerprint(pairs), bounds)
 
