@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linemill.functions import body_lines
+from linemill.operators import archives
 from linemill.operators import files as compaction
 from linemill.operators.joins import broadcast_if_small, sized_broadcast_join
 from linemill.session import scratch_path, stage_table
@@ -59,6 +60,13 @@ def gzip_archive(spark: SparkSession, folder: str, num_files: int = 4) -> DataFr
     return read_compacted(spark, out)
 
 
+def small_file_archive(spark: SparkSession, folder: str, target_bytes: int = 16384) -> DataFrame:
+    """``(dir, file_name, archive_no, start_byte, n_bytes)``: the index of freshly written archives."""
+    out = scratch_path(spark, "small-file-archive")
+    archives.write_archives(_files(spark, folder), out, target_bytes)
+    return spark.read.parquet(f"{out}/index")
+
+
 # ------------------------------------------------------------- file jobs
 
 
