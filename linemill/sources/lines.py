@@ -14,12 +14,13 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from linemill.functions import base_name
 
+EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"  # how partitioned folders spell an empty name
 LINE_SCHEMA = StructType([StructField("value", StringType(), True)])
 
 
@@ -60,6 +61,25 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str], with_path: bool
     return raw.select(*cols)
 
 
+def _delivered_name(path: Column) -> Column:
+    """The ``<name>`` of a folder ``source_file=<name>`` that holds the file, or else the file's own name."""
+    folder = F.regexp_extract(path, "/source_file=([^/]*)/[^/]*$", 1)
+    return F.when(folder == "", base_name(path)).when(folder == EMPTY_NAME, "").otherwise(decoded_path(folder))
+
+
+def stream_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of ``(source_file, line)`` over text files as they land anywhere under ``folder``.
+
+    Spark skips names that start with '_' or '.'. Such files can be delivered in
+    a folder ``source_file=<name>``, as ``partitionBy`` writes it.
+    """
+    reader = spark.readStream.schema(LINE_SCHEMA).option("lineSep", "\n").option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    path = decoded_path()
+    return reader.text(folder).select(_delivered_name(path).alias("source_file"), F.col("value").alias("line"))
+
+
 def tag_source_file(lines: DataFrame, path_col: str = "file_path", line_col: str = "line") -> DataFrame:
     """``(source_file, line)`` for a table of lines that carries each line's file path."""
     return lines.select(base_name(F.col(path_col)).alias("source_file"), F.col(line_col).alias("line"))
