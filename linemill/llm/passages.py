@@ -25,6 +25,7 @@ from linemill.session import stage_table
 
 WINDOW = 20
 ANCHOR = 4
+ROW = ["doc_id", "form"]  # what tells rows apart: their id, and a hash of the text where an id returns with another one
 
 
 def window_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -63,11 +64,11 @@ def phrases(docs: DataFrame) -> DataFrame:
             # All words of a phrase are in its first and last window, as it has at most 17 of them.
             phrase = mix(windows[new] + mix(windows[new + n - 1] ^ n.astype(np.uint64))) if len(new) else np.empty(0, np.uint64)
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id").take(pa.array(rows[new])), pa.array(phrase.view(np.int64)), pa.array(anchor[new].view(np.int64)),
+                *(batch.column(c).take(pa.array(rows[new])) for c in ROW), pa.array(phrase.view(np.int64)), pa.array(anchor[new].view(np.int64)),
                 pa.array(starts[new], pa.int32()), pa.array(n, pa.int32()), pa.array(later_in_row(rows[new], phrase)),
-            ], ["doc_id", "phrase", "anchor", "start", "n", "again"])
+            ], [*ROW, "phrase", "anchor", "start", "n", "again"])
 
-    return docs.mapInArrow(run, "doc_id long, phrase long, anchor long, start int, n int, again boolean")
+    return docs.mapInArrow(run, "doc_id long, form long, phrase long, anchor long, start int, n int, again boolean")
 
 
 def boundary_windows(docs: DataFrame) -> DataFrame:
@@ -85,15 +86,20 @@ def boundary_windows(docs: DataFrame) -> DataFrame:
             chosen = np.cumsum(marked)[:-1] > 0
             rows, starts, windows = rows[chosen], starts[chosen], windows[chosen]
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id").take(pa.array(rows)), pa.array(windows.view(np.int64)), pa.array(starts, pa.int32()), pa.array(later_in_row(rows, windows)),
-            ], ["doc_id", "window", "start", "again"])
+                *(batch.column(c).take(pa.array(rows)) for c in ROW), pa.array(windows.view(np.int64)), pa.array(starts, pa.int32()), pa.array(later_in_row(rows, windows)),
+            ], [*ROW, "window", "start", "again"])
 
-    return docs.mapInArrow(run, "doc_id long, window long, start int, again boolean")
+    return docs.mapInArrow(run, "doc_id long, form long, window long, start int, again boolean")
+
+
+def with_form(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``form`` and ``text`` of all rows."""
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("form"), "text")
 
 
 def earlier_copies(docs: DataFrame) -> DataFrame:
-    """Per document with copied windows: ``copies array<struct<start, n, source>>``, runs of ``n`` windows found in document ``source`` before."""
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    """Per row with copied windows: ``copies array<struct<start, n, source>>``, runs of ``n`` windows found in document ``source`` before."""
+    texts = with_form(docs).where("doc_id is not null")
     found = phrases(texts)
     # One row for each distinct phrase and map task is shuffled, so a passage shared by many documents is no hot key.
     index = found.groupBy("anchor", "phrase").agg(F.min("doc_id").alias("source"), F.count("n").alias("places"))
@@ -101,15 +107,15 @@ def earlier_copies(docs: DataFrame) -> DataFrame:
     mixed = index.groupBy("anchor").agg(F.count("phrase").alias("forms")).where("forms > 1").select("anchor", F.lit(True).alias("edge"))
     useful = index.join(mixed, "anchor", "left").where("places > 1 or edge").select("phrase", "source", F.coalesce("edge", F.lit(False)).alias("edge"))
     placed = stage_table(found.drop("anchor").join(useful, "phrase").select(
-        "doc_id", "start", "n", "source", (F.col("again") | (F.col("doc_id") != F.col("source"))).alias("copied"), "edge").where("copied or edge"), "placed-phrases")
+        *ROW, "start", "n", "source", (F.col("again") | (F.col("doc_id") != F.col("source"))).alias("copied"), "edge").where("copied or edge"), "placed-phrases")
 
-    single = placed.where("not copied").select("doc_id", "start", "n")
-    edges = single.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("edges"))
+    single = placed.where("not copied").select(*ROW, "start", "n")
+    edges = single.groupBy(*ROW).agg(F.collect_list(F.struct("start", "n")).alias("edges"))
     edges = F.broadcast(edges) if few_rows(single) else edges
-    windows = stage_table(boundary_windows(texts.join(edges, "doc_id")), "boundary-windows")
+    windows = stage_table(boundary_windows(texts.join(edges, ROW)), "boundary-windows")
     sources = windows.groupBy("window").agg(F.min("doc_id").alias("source"), F.count("start").alias("places")).where("places > 1")
-    single = windows.join(sources, "window").where("again or doc_id != source").select("doc_id", "start", F.lit(1).alias("n"), "source")
-    return placed.where("copied").select("doc_id", "start", "n", "source").unionByName(single).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "source")).alias("copies"))
+    single = windows.join(sources, "window").where("again or doc_id != source").select(*ROW, "start", F.lit(1).alias("n"), "source")
+    return placed.where("copied").select(*ROW, "start", "n", "source").unionByName(single).groupBy(*ROW).agg(F.collect_list(F.struct("start", "n", "source")).alias("copies"))
 
 
 def remove_copies(docs: DataFrame) -> DataFrame:
@@ -119,7 +125,8 @@ def remove_copies(docs: DataFrame) -> DataFrame:
     Columns: ``doc_id``, ``n_words``, ``n_removed``, ``kept`` (the words left,
     joined by one space) and ``factors array<struct<start, length, source>>``,
     the copied stretches in words. Rows without id are neither searched nor
-    changed. Rows that repeat an id count as one document.
+    changed. Rows with equal id and text count as one document; rows with one id
+    and different texts aren't compared with each other, only with other ids.
     """
     factor = pa.list_(pa.struct({"start": pa.int32(), "length": pa.int32(), "source": pa.int64()}))
 
@@ -146,5 +153,5 @@ def remove_copies(docs: DataFrame) -> DataFrame:
                 [batch.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.string()), pa.array(factors, factor)],
                 ["doc_id", "n_words", "n_removed", "kept", "factors"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").join(earlier_copies(docs), "doc_id", "left").mapInArrow(
+    return with_form(docs).join(earlier_copies(docs), ROW, "left").mapInArrow(
         run, "doc_id long, n_words long, n_removed long, kept string, factors array<struct<start int, length int, source long>>")

@@ -28,6 +28,7 @@ NONE = len(KINDS)  # the label of mentions that are not personal data
 SAMPLE_DOCS = 5000  # documents the potentials are estimated on, at most
 ROUNDS = 10  # of message passing
 TAIL = 7  # final digits that similar mentions share
+LONGEST_END = 40  # digits; what the patterns find is shorter
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
@@ -96,14 +97,30 @@ def mentions(text: str, spans: list[Span]) -> list[Mention]:
 
 
 def similar(items: list[Mention]) -> list[tuple[int, int]]:
-    """Skip edges: each mention and, of every digit string that ends it or that it ends, the last mention before it."""
-    last: dict[str, dict[str, int]] = defaultdict(dict)
+    """Skip edges between a mention and earlier ones with the same final digits.
+
+    A mention is linked to the last one before it that ends with its digits, to
+    the last such one that a pattern has found, and to the last mention of each
+    digit string that it ends with itself. Endings have 7 to 40 digits, so the
+    edges grow in proportion to the mentions; longer strings are linked if equal.
+    """
+    ending: dict[str, int] = {}  # by final digits: the last mention with them
+    found: dict[str, int] = {}  # and the last one that a pattern has found
+    whole: dict[str, int] = {}
     edges = []
     for i, item in enumerate(items):
-        if len(item.digits) >= TAIL:
-            earlier = last[item.digits[-TAIL:]]
-            edges += [(j, i) for digits, j in earlier.items() if digits.endswith(item.digits) or item.digits.endswith(digits)]
-            earlier[item.digits] = i
+        digits = item.digits
+        if len(digits) < TAIL:
+            continue
+        ends = [digits[-n:] for n in range(TAIL, min(len(digits), LONGEST_END) + 1)]
+        linked = {whole[end] for end in (*ends, digits) if end in whole}
+        linked.update(last[digits] for last in (ending, found) if digits in last)
+        edges += [(j, i) for j in sorted(linked)]
+        whole[digits] = i
+        for end in ends:
+            ending[end] = i
+            if item.label is not None:
+                found[end] = i
     return edges
 
 
