@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linemill.llm.sampling import near_lowest
 from linemill.llm.words import flat, hash_words, slices
 
 FEATURES = 1 << 18  # buckets for hashed words and word beginnings
@@ -89,7 +90,8 @@ def train(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DOCS) ->
     without id or label are left out; of repeated ids one label counts.
     """
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    pick = [known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs // 2) for kind in (0, 1)]
+    mark = F.xxhash64("doc_id")
+    pick = [near_lowest(known.where(F.col("toxic") == kind), mark, max_docs // 2).orderBy(mark, "doc_id").limit(max_docs // 2) for kind in (0, 1)]
     chosen = pick[0].unionByName(pick[1])  # max_docs rows of two numbers at most, so it can be broadcast
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text", "toxic").toArrow().sort_by("doc_id")
     texts = pc.fill_null(rows.column("text").combine_chunks(), "")
