@@ -29,10 +29,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.llm.words import hash_words, slices, split_words
-from linemill.session import default_partitions, stage_table
+from linemill.session import stage_table
 
 MU = 200.0  # weight of the unigram distribution, in counts
 END = np.uint64(1)  # the token that ends each text; also stands before its first word
+SHARD_BYTES = 16_000_000  # training text for each shard
 BLOCK_TOKENS = 1_000_000  # tokens packed together, which bounds a task's memory
 LOWEST, STEP = -20.0, 32 / 65535  # the 16-bit scale of log10 values
 
@@ -145,6 +146,16 @@ def merge_counts(words: np.ndarray, before: np.ndarray, counts: np.ndarray) -> l
     return [words[first], totals.astype(np.int64), np.diff(np.r_[first, len(words)]).astype(np.uint32), before, counts.astype(np.uint32)]
 
 
+def by_shard(words: np.ndarray, times: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each shard that occurs, with the places of its words and of their entries, of which word ``i`` has ``times[i]``."""
+    shard = (words % np.uint64(shards)).astype(np.int64)
+    order, entries = np.argsort(shard, kind="stable"), np.argsort(np.repeat(shard, times), kind="stable")
+    found, first = np.unique(shard[order], return_index=True)
+    ends = np.cumsum(times[order].astype(np.int64))
+    for s, start, end in zip(found.tolist(), first, np.r_[first[1:], len(words)]):
+        yield s, order[start:end], entries[ends[start - 1] if start else 0:ends[end - 1]]
+
+
 def unpack(row: dict) -> list[np.ndarray]:
     return [np.frombuffer(row[c], t) for c, t in zip("abcde", (np.uint64, np.int64, np.uint32, np.uint32, np.uint32))]
 
@@ -154,20 +165,16 @@ def train(docs: DataFrame, shards: int | None = None) -> DataFrame:
 
     ``copy`` holds the number of shards and ``block`` the shard's tokens.
 
-    By default there is a shard for every two shuffle partitions, at least
-    eight; a shard must fit a task's memory.
+    By default their number follows the amount of text, at least eight, so that
+    a task that merges one needs no more memory when the corpus grows.
     """
-    n = shards or max(8, default_partitions(docs.sparkSession) // 2)
+    n = shards or max(8, math.ceil((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / SHARD_BYTES))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, token, before in blocks(batches):
             words, totals, children, entries, counts = merge_counts(token, before, np.ones(len(token), np.int64))
-            shard, owner = (words % np.uint64(n)).astype(int), np.repeat(np.arange(len(words)), children)
-            for s in range(n):
-                mine = shard == s
-                below = mine[owner]
-                if mine.any():
-                    yield packed(s, n, 0, int(totals[mine].sum()), words[mine], totals[mine], children[mine], entries[below], counts[below])
+            for s, mine, below in by_shard(words, children, n):
+                yield packed(s, n, 0, int(totals[mine].sum()), words[mine], totals[mine], children[mine], entries[below], counts[below])
 
     def merge(group: pa.Table) -> pa.Table:
         parts = [unpack(row) for batch in group.to_batches() for row in batch.to_pylist()]
@@ -201,14 +208,10 @@ def score(docs: DataFrame, model: DataFrame) -> DataFrame:
             doc, token, before = doc[order].astype(np.uint32), token[order], before[order]
             first = np.flatnonzero(np.r_[True, token[1:] != token[:-1]])
             words, times = token[first], np.diff(np.r_[first, len(token)])
-            shard, owner = (words % np.uint64(shards)).astype(int), np.repeat(np.arange(len(words)), times)
             n_docs = np.array([len(ids)])
             yield packed((task + i) % 1_000_003, -1, 1, task + i, ids.cast(pa.int64()).fill_null(0).to_numpy(), ids.is_null().to_numpy(zero_copy_only=False), np.bincount(doc, minlength=len(ids)))
-            for s in range(shards):
-                mine = shard == s
-                if mine.any():
-                    below = mine[owner]
-                    yield packed(s, (task + i) % copies[s], 1, task + i, words[mine], n_docs, times[mine].astype(np.uint32), before[below], doc[below])
+            for s, mine, below in by_shard(words, times, shards):
+                yield packed(s, (task + i) % copies[s], 1, task + i, words[mine], n_docs, times[mine].astype(np.uint32), before[below], doc[below])
 
     def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = at = None
