@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from linemill.functions import base_name
 from linemill.operators import ordering, records, stats
 from linemill.operators.joins import answer_requests
+from linemill.operators.nearest import nearest_neighbors
 from linemill.plans.pair_jobs import PAIRS_SQL
 from linemill.sources.lines import read_table
 from linemill.sources.sequence import read_sequence_file
@@ -70,6 +71,11 @@ def lookup_request_list(spark: SparkSession, folder: str) -> DataFrame:
     return answer_lookups(_records(spark, folder), pairs.select(base_name("file_path").alias("source"), F.col("k").alias("key")))
 
 
+def nearest_points(spark: SparkSession, folder: str) -> DataFrame:
+    """``(point_id, neighbor_id, distance_m)``: the nearest other point of every valid point, by great-circle distance."""
+    return nearest_neighbors(read_table(spark, folder, POINT_TABLE, ["point_id", "longitude", "latitude"]))
+
+
 def sort_points(spark: SparkSession, folder: str) -> DataFrame:
     """``(point_id, longitude, latitude, pos)`` in (longitude, latitude, point_id) order.
 
