@@ -23,10 +23,11 @@ from linemill.llm.words import flat, hash_words, slices
 
 FEATURES = 1 << 18  # buckets for hashed words and word beginnings
 STEM = 4  # letters of a word's beginning, which inflected forms share
-PRIOR = -9.0  # log odds of a sentence without any evidence
+# PRIOR, LEARNING_RATE and SPARSITY had the least log loss in cross-validation inside the training rows.
+PRIOR = -7.5  # log odds of a sentence without any evidence
 TRAINING_DOCS = 6000  # labelled documents the model is fitted on, at most
 STEPS = 300
-LEARNING_RATE = 60.0
+LEARNING_RATE = 20.0
 SPARSITY = 2e-4  # weight taken from every word at each unit of learning rate; silences words without evidence
 THRESHOLD = 0.7
 
