@@ -8,6 +8,7 @@ per map task in the shuffle, not one row per occurrence.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -107,17 +108,12 @@ def token_summary(lines: DataFrame, line_col: str = "line", lg_k: int = 14) -> D
 def frequent_words(lines: DataFrame, support: float = 0.005, line_col: str = "line", error: float = 0.0005) -> DataFrame:
     """Tokens making up at least ``support`` of all occurrences: ``(word, n_est)``.
 
-    The exact token total comes from one aggregate; the counts come from
-    per-task Misra-Gries summaries of ``ceil(1 / error)`` counters
-    (``linemill.operators.sketches``), so only those counters are shuffled.
-    They undercount by at most ``error`` x total, so keeping estimates at or
-    above ``(support - error)`` x total returns every token with at least
-    ``support`` of the total and none below ``support - error``.
+    One aggregate gives the exact total and Spark's frequent-items sketch; only
+    sketches of bounded size are shuffled. Estimates exceed the true count by at
+    most ``error`` x total, so every token with at least ``support`` of the total is
+    returned and none below ``support - error``. ``error`` must be under half of ``support``.
     """
-    from linemill.operators.sketches import misra_gries
-
-    words = tokenize(lines, line_col)
-    total = words.count()
-    counters = misra_gries(words, "word", error)
-    threshold = (support - error) * total
-    return counters.filter(F.col("n_est") >= F.lit(threshold)).select(F.col("item").alias("word"), "n_est")
+    tracked = math.ceil(2.7 / error)  # the sketch errs by at most 3.5 / (tracked / 0.75)
+    most = min(tracked, math.ceil(1 / (support - error)))  # no more tokens can have that share
+    summary = tokenize(lines, line_col).agg(F.count("word").alias("total"), F.expr(f"approx_top_k(word, {most}, {tracked})").alias("top"))
+    return summary.select("total", F.inline("top").alias("word", "n_est")).where(F.col("n_est") >= F.col("total") * support).select("word", "n_est")

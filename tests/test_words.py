@@ -99,16 +99,13 @@ def test_approximations_on_the_text_table(spark, tables):
         assert abs(n_est - counts[word]) <= 0.001 * total
 
 
-def test_misra_gries_bound_with_small_summaries(spark):
-    from linemill.operators.sketches import misra_gries
-
-    # Skewed made-up tokens: a few frequent ones and a long tail, spread over several tasks.
-    items = [f"w{i % 7}" for i in range(3000)] + [f"tail{i}" for i in range(4000)]
-    df = spark.createDataFrame([(w,) for w in items], "word string").repartition(4)
-    counters = dict(rows(misra_gries(df, "word", error=0.01)))
+def test_frequent_words_keep_their_bound_with_small_sketches(spark):
+    # Skewed made-up tokens: frequent ones on both sides of the limit and a long tail, spread over several tasks.
+    items = [f"w{i % 7}" for i in range(3000)] + ["near"] * 330 + ["rare"] * 200 + [f"tail{i}" for i in range(3470)]
+    df = spark.createDataFrame([(w,) for w in [*items, None, " "]], "line string").repartition(4)
+    found = dict(rows(words.frequent_words(df, support=0.05, error=0.01)))
     true = Counter(items)
-    for word, n_est in counters.items():
-        assert true[word] - 0.01 * len(items) <= n_est <= true[word]
-    for word, n in true.items():
-        if n > 0.01 * len(items):
-            assert word in counters
+    assert {w for w, n in true.items() if n >= 0.05 * len(items)} <= set(found)
+    for word, n_est in found.items():
+        assert true[word] >= 0.04 * len(items) and true[word] <= n_est <= true[word] + 0.01 * len(items)
+    assert rows(words.frequent_words(df.limit(0))) == []
