@@ -9,7 +9,7 @@ the target weights. The ``k``-th slot of a source takes its ``k``-th block.
 
 The points are the integers with their bits reversed, so the slots of a source
 are found directly from its part of the weights. Everything runs as Spark SQL
-expressions, and no task holds a whole source.
+expressions, and no task holds a whole source or all slots.
 """
 
 from __future__ import annotations
@@ -36,7 +36,8 @@ def _earlier(rows: DataFrame, order: Sequence[Column | str], amount: Column, nam
     before = Window.partitionBy("key").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
     sums = sums.select("key", "piece", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
     within = Window.partitionBy("key", "piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return rows.join(sums, ["key", "piece"]).withColumn(name, F.col("_before") + F.coalesce(F.sum(amount).over(within), F.lit(0))).drop("_before")
+    # Both sides are dealt by piece for the window anyway. Spark would take listed slots for a small table, as their source is, and broadcast them.
+    return rows.join(sums.hint("shuffle_hash"), ["key", "piece"]).withColumn(name, F.col("_before") + F.coalesce(F.sum(amount).over(within), F.lit(0))).drop("_before")
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -108,7 +109,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHAR
     pieces = used.withColumn("block", blocks).withColumn("place", F.greatest("start", F.col("block") * block_words))
     pieces = pieces.select("key", "block", "source", "doc_id", "begin", "place", (F.col("place") - F.col("start")).alias("from_word"),
                            (F.least("stop", (F.col("block") + 1) * block_words) - F.col("place")).alias("words"))
-    mixed = slots(sources).join(pieces, ["key", "block"]).select("slot", "place", "source", "doc_id", "begin", "from_word", "words")
+    mixed = slots(sources).hint("merge").join(pieces, ["key", "block"]).select("slot", "place", "source", "doc_id", "begin", "from_word", "words")
     return mixed, known.select("doc_id", "source", "begin", "size", "source_size", "target")
 
 

@@ -110,6 +110,11 @@ def test_mix_meets_its_targets_everywhere(spark, docs, block):
         assert all(abs(seen[s] - total * target[s] / sum(target.values())) <= 5 * block for s in sizes)
 
 
+def test_mix_broadcasts_nothing_that_grows_with_the_text(spark, docs):
+    plan = mixing.mix(docs)[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 1 and plan.count("SortMergeJoin") == 1  # the table of sources; slots with their blocks
+
+
 def test_mix_with_many_pieces_and_no_rows(spark, docs, monkeypatch):
     whole = sorted(mixing.words_taken(docs).collect(), key=str)
     assert whole == sorted(mixing.words_taken(docs.repartition(5)).collect(), key=str)
