@@ -1,7 +1,7 @@
 """Column-expression building blocks shared by the operators."""
 
 from linemill.functions.checks import apply_on_error, check_on_error, evaluate_once
-from linemill.functions.numbers import canonical_long_literal, parse_int, parse_integer, parse_long
+from linemill.functions.numbers import canonical_long_literal, parse_int, parse_integer, parse_long, parse_long_field
 from linemill.functions.text import (
     base_name,
     body_lines,
@@ -25,6 +25,7 @@ __all__ = [
     "parse_int",
     "parse_integer",
     "parse_long",
+    "parse_long_field",
     "strip_controls",
     "tokens",
 ]

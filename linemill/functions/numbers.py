@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linemill.functions.text import col_of
+from linemill.functions.text import col_of, strip_controls
 
 SIGNED_DIGITS = "^[+-]?[0-9]+\\z"
 
@@ -31,6 +31,12 @@ def parse_long(c: str | Column) -> Column:
     return parse_integer(c, "bigint")
 
 
+def parse_long_field(c: str | Column) -> Column:
+    """``parse_long`` of a field that may have characters at or below U+0020 at its ends; most have none and skip the stripping."""
+    text = col_of(c)
+    return F.when(text.rlike(SIGNED_DIGITS), text.try_cast("bigint")).otherwise(parse_long(strip_controls(text)))
+
+
 def parse_int(c: str | Column) -> Column:
     return parse_integer(c, "int")
 

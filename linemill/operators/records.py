@@ -22,6 +22,7 @@ from linemill.functions import (
     evaluate_once,
     parse_int,
     parse_long,
+    parse_long_field,
     strip_controls,
 )
 
@@ -64,17 +65,12 @@ def number_line_rejects(lines: DataFrame, line_col: str = "line", keep: Sequence
 # ------------------------------------------------------------------ pairs
 
 
-def _pair_fields(line: Column, type_name: str) -> dict[str, Column]:
-    parts = F.split(F.coalesce(line, F.lit("")), F.lit(","), 3)
-    fields = {}
-    for name, index in (("k", 0), ("v", 1)):
-        value = parse_long(strip_controls(F.get(parts, index)))
-        fields[name] = value.try_cast("int") if type_name == "int" else value
-    return fields
-
-
 def _parsed_pairs(lines: DataFrame, line_col: str, keep: Sequence[str], type_name: str) -> DataFrame:
-    return evaluate_once(lines, [*_keep(lines, keep), line_col], _pair_fields(F.col(line_col), type_name))
+    kept = [*_keep(lines, keep), line_col]
+    parts = F.split(F.coalesce(F.col(line_col), F.lit("")), F.lit(","), 3)
+    texts = evaluate_once(lines, kept, {"_k": F.get(parts, 0), "_v": F.get(parts, 1)})
+    values = {name: parse_long_field(f"_{name}") for name in ("k", "v")}
+    return evaluate_once(texts, kept, {name: value.try_cast("int") if type_name == "int" else value for name, value in values.items()})
 
 
 def _pair_malformed() -> Column:

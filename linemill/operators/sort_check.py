@@ -15,15 +15,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linemill.functions import parse_long
 from linemill.operators.joins import broadcast_if_small
 from linemill.operators.ordering import FIXED_BOUNDS, fixed_bucket
 from linemill.session import stage_table
 
+PAIR_LINE = r"^[+-]?[0-9]+\t[+-]?[0-9]+\z"
 PLACE = ("bucket", "part", "chunk", "start")  # order of the shards' blocks
 
 # Functions of this module run inside Python workers; pickling them by value
@@ -59,13 +60,14 @@ def fingerprint(pairs: DataFrame) -> Fingerprint:
 def read_shards(spark: SparkSession, out: str) -> DataFrame:
     """``k``, ``v`` (null if unreadable) of every line, the place of its block and ``row``, which ascends within a block."""
     raw = spark.read.schema("value string").option("lineSep", "\n").text(out)
-    number = lambda pattern: F.regexp_extract(F.col("_metadata.file_name"), pattern, 1).cast("long")
+    name = F.col("_metadata.file_name")  # part-<number>-<id>.c<number>.txt; taken apart for every line, so without regular expressions
+    part, chunk = F.substring_index(F.substring_index(name, "-", 2), "-", -1), F.substring_index(F.substring_index(name, ".c", -1), ".", 1)
     bucket = F.col("bucket") if "bucket" in raw.columns else F.lit(0)  # no pairs, no folders
-    fields = F.split("value", "\t")
-    one_pair = F.size(fields) == 2
+    one_pair = F.col("value").rlike(PAIR_LINE)
+    number = lambda count: F.when(one_pair, F.substring_index("value", "\t", count).try_cast("bigint"))
     return raw.select(
-        bucket.cast("long").alias("bucket"), number(r"^part-(\d+)").alias("part"), number(r"\.c(\d+)").alias("chunk"), F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("row"), F.when(one_pair, parse_long(F.get(fields, 0))).alias("k"), F.when(one_pair, parse_long(F.get(fields, 1))).alias("v"))
+        bucket.cast("long").alias("bucket"), part.cast("long").alias("part"), chunk.cast("long").alias("chunk"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("row"), number(1).alias("k"), number(-1).alias("v"))
 
 
 def _summaries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +79,9 @@ def _summaries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     current: dict | None = None
     for batch in batches:
-        columns = {name: batch.column(name).to_numpy(zero_copy_only=False) for name in (*PLACE, "k", "v", "mark", "unreadable")}
+        columns = {name: batch.column(name).to_numpy(zero_copy_only=False) for name in (*PLACE, "mark")}
+        unreadable = pc.or_(batch.column("k").is_null(), batch.column("v").is_null()).to_numpy(zero_copy_only=False)
+        columns |= {name: batch.column(name).fill_null(0).to_numpy() for name in ("k", "v")}
         changed = np.zeros(max(0, batch.num_rows - 1), bool)
         for name in PLACE:
             changed |= columns[name][1:] != columns[name][:-1]
@@ -87,7 +91,7 @@ def _summaries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             k, v = columns["k"][a:b], columns["v"][a:b]
             run = {name: int(columns[name][a]) for name in PLACE} | {
-                "n": b - a, "keys": 1 + int((k[1:] != k[:-1]).sum()), "unreadable": int(columns["unreadable"][a:b].sum()),
+                "n": b - a, "keys": 1 + int((k[1:] != k[:-1]).sum()), "unreadable": int(unreadable[a:b].sum()),
                 "k0": int(k[0]), "v0": int(v[0]), "k1": int(k[-1]), "v1": int(v[-1]),
                 "ascends": bool(((k[1:] > k[:-1]) | ((k[1:] == k[:-1]) & (v[1:] >= v[:-1]))).all()), "mark": int(columns["mark"][a:b].sum())}
             if current and all(current[name] == run[name] for name in PLACE):  # the block goes on in this batch
@@ -104,9 +108,7 @@ def _summaries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def check_shards(spark: SparkSession, out: str, expected: Fingerprint, bounds: Sequence[int] = FIXED_BOUNDS) -> SortReport:
     """Raise ``SortCheckError`` unless the shards under ``out`` hold exactly the expected pairs, each in its shard and in order."""
-    lines = read_shards(spark, out).select(
-        *PLACE, F.coalesce("k", F.lit(0)).alias("k"), F.coalesce("v", F.lit(0)).alias("v"), F.xxhash64("k", "v").alias("mark"),
-        (F.col("k").isNull() | F.col("v").isNull()).alias("unreadable"))
+    lines = read_shards(spark, out).select(*PLACE, "k", "v", F.xxhash64("k", "v").alias("mark"))
     blocks = lines.mapInArrow(_summaries, "bucket long, part long, chunk long, start long, n long, keys long, unreadable long, "
                                           "k0 long, v0 long, k1 long, v1 long, ascends boolean, mark long")
     before = Window.orderBy(*PLACE)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from linemill.operators import ordering, sort_check
+from linemill.operators import ordering, records, sort_check
 from linemill.plans import pair_jobs
 
 LINES = [f"{(i * 7919) % 100000 + 1},{i % 100}" for i in range(5000)] + ["20000,5", "20001,5", "-7,1", "7,7", "7,7"]
@@ -46,6 +46,21 @@ def test_damaged_shards_fail(spark, shards, damage, message):
         sort_check.check_shards(spark, str(out), expected)
 
 
+def test_lines_are_taken_apart_once(spark, shards):
+    out, lines, _ = shards
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert "regexp_extract" not in plan(sort_check.read_shards(spark, str(out)))
+    assert plan(records.load_pairs(lines, on_error="drop")).count("split(") == 2
+
+
+@pytest.mark.parametrize("line", ["5", "1\t2\t3", "1\t", "\t1", " 1\t2", "1\t99999999999999999999", ""])
+def test_lines_that_are_no_pairs(spark, tmp_path, line):
+    (tmp_path / "bucket=0").mkdir()
+    (tmp_path / "bucket=0" / "part-00002-x.c001.txt").write_text(f"-1\t+2\n{line}\n")
+    good, bad = sort_check.read_shards(spark, str(tmp_path)).orderBy("row").collect()
+    assert good[:4] == (0, 2, 1, 0) and (good["k"], good["v"]) == (-1, 2) and (bad["k"] is None or bad["v"] is None)
+
+
 def test_a_shard_in_the_wrong_folder_fails(spark, shards):
     out, lines, _ = shards
     (out / "bucket=3").rename(out / "bucket=9")
