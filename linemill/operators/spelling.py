factory_name_corrections: compare names after one shuffle of their keys

Symptom: finding corrections shuffled over 200 times the size of the fact table it reads.
Evidence: every name is repeated once per character, and these rows were shuffled for an aggregate, a join, a distinct and a second join; 276 MB written and 368 MB read for 282,800 facts, 3,613 CPU seconds a GB, up to 287 MB in one task.
Fix: the repeated rows are shuffled once, by the text that is left of the name, and windows over equal texts find the more frequent neighbours. What is left is worked out after the shuffle, so it isn't sent beside the name.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 604 -> 254 s, shuffle 2.91 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 575 -> 336 MB; at 6 GB of input CPU 2579 -> 898 s, shuffle 15.87 -> 3.94 GB, spill 5.49 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 58 -> 16 s, peak JVM execution memory of a task 2382 -> 369 MB; with hot keys, at 1 GB of input CPU 615 -> 260 s, shuffle 2.91 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 575 -> 336 MB.

@@ -4,11 +4,13 @@ Names are never compared in pairs. Leaving out one character at a time gives
 each name as many keys as it has characters. Two names that differ in one
 character share the key of that place, so of each key only the most frequent name
 matters; a name with one character more than another has that one among its keys.
+So every name is sent once per key, plus once whole, and all comparisons are made where
+equal texts meet. Few names can share one text: they differ from it by one character.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -19,18 +21,16 @@ def corrections(names: DataFrame, name: str = "name") -> DataFrame:
     replaced; of equally frequent suggestions the first in code-point order wins.
     """
     counted = names.where(F.col(name) != "").groupBy(F.col(name).alias("name")).agg(F.count(F.lit(1)).alias("n"))
-    place = F.explode(F.sequence(F.lit(1), F.char_length("name")))
-    keyed = counted.select("name", "n", place.alias("place"))
+    # Place 0 leaves out nothing, so that a name meets those that have one character more.
     rest = F.concat(F.substring("name", F.lit(1), F.col("place") - 1), F.substring("name", F.col("place") + 1, F.char_length("name")))
-    keyed = keyed.select("name", "n", "place", rest.alias("rest"))
-    as_choice = lambda n, text: F.struct((-F.col(n)).alias("less"), F.col(text).alias("text"))
+    places = counted.select("name", "n", F.explode(F.sequence(F.lit(0), F.char_length("name"))).alias("place"))
+    keyed = places.repartition(rest).select("name", "n", "place", rest.alias("rest"), F.struct((-F.col("n")).alias("less"), F.col("name").alias("text")).alias("own"))
 
-    best = keyed.groupBy("place", "rest").agg(F.min(as_choice("n", "name")).alias("choice"))
-    replaced = keyed.join(best, ["place", "rest"]).select("name", "n", "choice")
-    shorter = counted.select(F.col("name").alias("rest"), F.col("n").alias("rest_n"))
-    longer = keyed.select("name", "n", "rest").distinct().join(shorter, "rest")
-    removed = longer.select("name", "n", as_choice("rest_n", "rest").alias("choice"))
-    inserted = longer.select(F.col("rest").alias("name"), F.col("rest_n").alias("n"), as_choice("n", "name").alias("choice"))
-    choices = replaced.unionByName(removed).unionByName(inserted).where(-F.col("choice.less") > F.col("n"))
+    same_rest = Window.partitionBy("rest").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_whole = F.col("place") == 0
+    found = keyed.withColumn("longer", F.min("own").over(same_rest)).withColumn("shorter", F.min(F.when(is_whole, F.col("own"))).over(same_rest))
+    found = found.withColumn("replaced", F.min("own").over(Window.partitionBy("rest", "place")))
+    choice = F.when(is_whole, F.col("longer")).otherwise(F.least("replaced", "shorter"))
+    choices = found.select("name", "n", choice.alias("choice")).where(-F.col("choice.less") > F.col("n"))
     return choices.groupBy("name", "n").agg(F.min("choice").alias("choice")).select(
         "name", "n", F.col("choice.text").alias("suggestion"), (-F.col("choice.less")).alias("suggestion_n"))

@@ -50,6 +50,21 @@ def test_corrections_match_all_pairs(spark):
     assert rows(spelling.corrections(spark.createDataFrame([(x,) for x in names], "name string"))) == sorted(want)
 
 
+def test_corrections_of_odd_names(spark):
+    # Made up for the test: missing and empty names, single characters, doubled letters, characters beyond the basic plane.
+    counts = {None: 9, "": 9, "a": 3, "b": 3, "c": 1, "aa": 2, "aab": 1, "\U0001f600a": 1, "a ": 1, "A": 4, "far away": 7}
+    names = spark.createDataFrame([(name,) for name, n in counts.items() for _ in range(n)], "name string")
+    want = [("a", 3, "A", 4), ("b", 3, "A", 4), ("c", 1, "A", 4), ("aa", 2, "a", 3), ("aab", 1, "aa", 2), ("\U0001f600a", 1, "a", 3), ("a ", 1, "a", 3)]
+    assert rows(spelling.corrections(names)) == sorted(want)
+    assert spelling.corrections(names.where("name = ''")).count() == 0
+
+
+def test_corrections_send_the_keys_through_one_shuffle(spark):
+    found = spelling.corrections(spark.createDataFrame([("ab",)], "name string"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 3 and "Join" not in plan, plan  # the names' counts, the keys, the few choices
+
+
 def test_daily_load_runs_again_without_change(spark, tmp_path):
     day = lambda d, h: dt.datetime(2026, 3, d, h, tzinfo=dt.timezone.utc)
     data = [("/f", 1, " 7 ", day(1, 23)), ("/f", 1, " 7 ", day(1, 23)), ("/f", 2, "", day(1, 1)), ("/f", 3, "x", day(2, 0)), ("/g", 1, str(2**63 - 1), day(2, 5)), ("/g", 2, str(2**63 - 1), day(2, 6)),
