@@ -99,9 +99,9 @@ def pack_tagged_records(spark: SparkSession, folder: str, on_error: str = "drop"
 
 def generated_sort_check(spark: SparkSession, folder: str) -> DataFrame:
     """``(k, v, bucket, pos)`` of the generated pairs, read from sorted shards that passed the check."""
-    out = scratch_path(spark, "checked-sort")
-    checked_sort_job(read_table(spark, folder, "generated_pair_lines", ["line"]), out, on_error="drop")
-    return sort_check.numbered_pairs(spark, out)
+    out, copy = scratch_path(spark, "checked-sort"), scratch_path(spark, "sorted-shards")
+    checked_sort_job(read_table(spark, folder, "generated_pair_lines", ["line"]), out, on_error="drop", copy=copy)
+    return sort_check.numbered_pairs(spark, out, copy)
 
 
 # ------------------------------------------------------------- file jobs
@@ -115,11 +115,14 @@ def pack_tagged_job(lines: DataFrame, out: str, on_error: str = "fail", mode: st
 
 
 def checked_sort_job(lines: DataFrame, out: str, bounds: Sequence[int] = ordering.FIXED_BOUNDS, on_error: str = "fail",
-                     mode: str = "error") -> sort_check.SortReport:
-    """Sort 'k,v' lines into fixed-bound shards, then fail unless these hold every pair, in order."""
+                     mode: str = "error", copy: str | None = None) -> sort_check.SortReport:
+    """Sort 'k,v' lines into fixed-bound shards, then fail unless these hold every pair, in order.
+
+    ``copy`` is a new folder for what the check reads, so that ``sort_check.numbered_pairs`` needn't read the shards again.
+    """
     pairs = stage_table(records.load_pairs(lines, on_error=on_error, keep=()), "parsed-pairs")  # read by the range sample, the sort and the check
     sort_fixed_ranges_job(pairs, out, bounds, mode)
-    return sort_check.check_shards(lines.sparkSession, out, sort_check.fingerprint(pairs), bounds)
+    return sort_check.check_shards(lines.sparkSession, out, sort_check.fingerprint(pairs), bounds, copy)
 
 
 def pack_pairs_job(lines: DataFrame, out: str, line_col: str = "line", on_error: str = "fail", mode: str = "error",

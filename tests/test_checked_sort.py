@@ -74,6 +74,39 @@ def test_one_repeated_pair_is_written_by_several_tasks(spark, tmp_path):
     assert len(parts) == 4 and max(r["count"] for r in parts) <= 40000
 
 
+def test_the_shards_are_read_once_to_check_and_number_them(spark, tmp_path, monkeypatch):
+    # Made up for the test: missing, malformed and repeated lines beside good ones.
+    odd = [None, "", "x,1", "3", " 4 ,+5,6", "7,7", "7,7"]
+    spark.createDataFrame([("/f", line) for line in odd + LINES], "file_path string, line string").write.parquet(str(tmp_path / "generated_pair_lines.parquet"))
+    calls, read = [], sort_check.read_shards
+    monkeypatch.setattr(sort_check, "read_shards", lambda *args: calls.append(args) or read(*args))
+    got = sorted(pair_jobs.generated_sort_check(spark, str(tmp_path)).collect(), key=lambda r: r["pos"])
+    pairs = sorted([(4, 5), (7, 7), (7, 7), *(tuple(map(int, line.split(","))) for line in LINES)])
+    assert [(r["k"], r["v"]) for r in got] == pairs and [r["pos"] for r in got] == list(range(1, len(pairs) + 1))
+    assert len(calls) == 1
+
+
+def test_a_copy_read_in_pieces_gives_the_same_order(spark, shards, tmp_path):
+    out, lines, report = shards
+    expected = sort_check.fingerprint(sort_check.read_shards(spark, str(out)))
+    small = {"parquet.block.size": "2048", "parquet.page.size.row.check.min": "10", "spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "0"}
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    try:
+        sort_check.copy_shards(spark, str(out), str(tmp_path / "copy"))
+        blocks = spark.read.parquet(str(tmp_path / "copy" / "blocks"))
+        assert blocks.count() > blocks.select(*sort_check.PLACE).distinct().count()  # several tasks read one block
+        assert sort_check.check_shards(spark, str(out), expected, copy=str(tmp_path / "checked")) == report
+        got = sorted(sort_check.numbered_pairs(spark, str(out), str(tmp_path / "checked")).collect(), key=lambda r: r["pos"])
+    finally:
+        for name in small:
+            spark.conf.unset(name)
+    assert [(r["k"], r["v"]) for r in got] == sorted(tuple(map(int, line.split(","))) for line in LINES)
+    assert [r["pos"] for r in got] == list(range(1, len(LINES) + 1))
+
+
 def test_empty_input(spark, tmp_path):
     none = spark.createDataFrame([], "line string")
     assert pair_jobs.checked_sort_job(none, str(tmp_path / "none")) == (0, 0, 0)
+    assert pair_jobs.checked_sort_job(none, str(tmp_path / "again"), copy=str(tmp_path / "copy")) == (0, 0, 0)
+    assert sort_check.numbered_pairs(spark, str(tmp_path / "again"), str(tmp_path / "copy")).count() == 0
