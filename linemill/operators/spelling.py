factory_name_corrections: drop keys without a more frequent name first

Symptom: after the keys' shuffle most CPU time goes into windows over texts that only one name leads to.
Evidence: on ten copies of a table of 282,800 facts, with names told apart by a prefix, 355 of 495 CPU seconds were spent there.
Fix: the least and the highest count among the names of one text are found first; texts where they are equal can't give a correction and are dropped before names are compared.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 604 -> 254 s, shuffle 2.91 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 575 -> 336 MB; at 6 GB of input CPU 2579 -> 898 s, shuffle 15.87 -> 3.94 GB, spill 5.49 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 58 -> 16 s, peak JVM execution memory of a task 2382 -> 369 MB; with hot keys, at 1 GB of input CPU 615 -> 260 s, shuffle 2.91 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 575 -> 336 MB.

@@ -24,12 +24,14 @@ def corrections(names: DataFrame, name: str = "name") -> DataFrame:
     # Place 0 leaves out nothing, so that a name meets those that have one character more.
     rest = F.concat(F.substring("name", F.lit(1), F.col("place") - 1), F.substring("name", F.col("place") + 1, F.char_length("name")))
     places = counted.select("name", "n", F.explode(F.sequence(F.lit(0), F.char_length("name"))).alias("place"))
-    keyed = places.repartition(rest).select("name", "n", "place", rest.alias("rest"), F.struct((-F.col("n")).alias("less"), F.col("name").alias("text")).alias("own"))
+    keyed = places.repartition(rest).select("name", "n", "place", rest.alias("rest"))
 
-    same_rest = Window.partitionBy("rest").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    is_whole = F.col("place") == 0
-    found = keyed.withColumn("longer", F.min("own").over(same_rest)).withColumn("shorter", F.min(F.when(is_whole, F.col("own"))).over(same_rest))
-    found = found.withColumn("replaced", F.min("own").over(Window.partitionBy("rest", "place")))
+    # Most texts are left of one name only, or of equally frequent ones, and lead to no choice.
+    same_rest, same_place = Window.partitionBy("rest"), Window.partitionBy("rest", "place")
+    ranged = keyed.select("*", F.min("n").over(same_rest).alias("least"), F.max("n").over(same_rest).alias("most"))
+    own, is_whole = F.struct((-F.col("n")).alias("less"), F.col("name").alias("text")), F.col("place") == 0
+    found = ranged.where("least < most").select(
+        "name", "n", "place", F.min(own).over(same_rest).alias("longer"), F.min(F.when(is_whole, own)).over(same_rest).alias("shorter"), F.min(own).over(same_place).alias("replaced"))
     choice = F.when(is_whole, F.col("longer")).otherwise(F.least("replaced", "shorter"))
     choices = found.select("name", "n", choice.alias("choice")).where(-F.col("choice.less") > F.col("n"))
     return choices.groupBy("name", "n").agg(F.min("choice").alias("choice")).select(
